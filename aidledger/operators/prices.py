@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidledger.functions.columns import parse_number, recode, safe_divide
-from aidledger.operators.relational import fixed_broadcast, override_by_key, unpivot_columns
+from aidledger.operators.relational import fixed_broadcast, keep_small, override_by_key, unpivot_columns
 from aidledger.params import Params
 
 CURRENT_GDP_SUBJECT = {"USD": "NGDPD", "LCU": "NGDP", "PPP": "PPPGDP"}
@@ -213,10 +213,10 @@ class DeflatorBuild:
         self.currency = params.currency if currency is None else currency
         self.params = params
         self.release = chosen_release(macro, params.as_of)
-        self.long = macro_long_series(self.release)
-        self.gdp = constant_price_gdp(self.long, self.base_year, self.currency)
+        self.long = keep_small(macro_long_series(self.release))
+        self.gdp = keep_small(constant_price_gdp(self.long, self.base_year, self.currency))
         self.implicit = implicit_deflator(self.gdp)
-        self.official = official_deflators(cube, self.release, self.base_year, self.currency)
+        self.official = keep_small(official_deflators(cube, self.release, self.base_year, self.currency))
         self.composite = composite_deflator(self.gdp, self.official)
         official_rows = (self.official.filter(F.col("iso").isNotNull() & F.col("gdp_defl").isNotNull())
                          .select("iso", "year", "gdp_defl", "source"))
@@ -225,9 +225,9 @@ class DeflatorBuild:
         ver = self.release.select(F.date_format(F.max("release_date"), "MMMyyyy").alias("ver"))
         panel = (extrapolate_deflators(self.before_extrapolation, self.gdp)
                  if params.approximate_missing else self.before_extrapolation)
-        self.panel = (panel.crossJoin(fixed_broadcast(ver))
-                      .select("iso", "year", F.lit(self.base_year).alias("base_year"),
-                              F.lit(self.currency).alias("currency"), "source", "ver", "gdp_defl"))
+        self.panel = keep_small(panel.crossJoin(fixed_broadcast(ver))
+                                .select("iso", "year", F.lit(self.base_year).alias("base_year"),
+                                        F.lit(self.currency).alias("currency"), "source", "ver", "gdp_defl"))
 
     def audit(self) -> DataFrame:
         """Coverage findings: unmatched donor names and a base year without an official value."""

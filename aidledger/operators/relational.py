@@ -10,21 +10,33 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unhinted, so the join becomes a shuffle join that adaptive
-    execution can still split for skewed keys.
+    Used for dimensions that grow with the data (organisations, their
+    coding). The check reads at most ``max_rows + 1`` rows. Above the bound
+    the frame is returned unhinted, so the join becomes a shuffle join that
+    adaptive execution can still split for skewed keys.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """Persist a small derived table that several branches of a job reuse.
+
+    Used for tables whose size is fixed by the number of countries, donors
+    and years (macro series, GDP and deflator panels), never for the ledger.
+    Lost blocks are recomputed from lineage, so losing an executor is safe.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fixed_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a dimension whose size does not grow with the data.
 

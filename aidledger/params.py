@@ -93,6 +93,9 @@ class Params:
     """All tunable inputs of the pipelines, with the published defaults."""
 
     base_year: int = 2021
+    # Price base year of the aid cubes; donor and reconciliation jobs deflate
+    # with a panel built at this year.
+    cube_base_year: int = 2021
     currency: str = "USD"
     as_of: dt.date = dt.date(2024, 6, 15)
     approximate_missing: bool = True
@@ -117,4 +120,4 @@ class Params:
     risk_workflow_patterns: tuple[str, ...] = ("INFORM Risk", "INFORM GRI")
     # A dimension with at most this many rows is broadcast to the fact side;
     # above it the join falls back to a shuffle join with skew splitting.
-    broadcast_row_limit: int = 2_000_000
+    broadcast_row_limit: int = 500_000
