@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,13 +27,15 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def keep_small(df: DataFrame) -> DataFrame:
-    """Persist a small derived table that several branches of a job reuse.
+    """Checkpoint a small derived table that several branches of a job reuse.
 
     Used for tables whose size is fixed by the number of countries, donors
-    and years (macro series, GDP and deflator panels), never for the ledger.
-    Lost blocks are recomputed from lineage, so losing an executor is safe.
+    and years (macro series, deflator panels, donor totals), never for the
+    ledger. The table is written to the session's checkpoint folder, which
+    cuts its lineage: later plans stay small, and a lost executor does not
+    force the whole chain that built the table to run again.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.checkpoint(eager=True)
 
 
 def fixed_broadcast(df: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class DonorBuild:
 
     @cached_property
     def bilateral(self) -> DataFrame:
-        return dn.bilateral_aid(self.cube, self.code_lists, self.advance)
+        return keep_small(dn.bilateral_aid(self.cube, self.code_lists, self.advance))
 
     @cached_property
     def contributions(self) -> DataFrame:

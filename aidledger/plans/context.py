@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from aidledger.operators import flows as fl
 from aidledger.operators.prices import DeflatorBuild, deflators_by_donor_name
+from aidledger.operators.relational import keep_small
 from aidledger.params import Params
+from aidledger.session import ensure_checkpoint_dir
 from aidledger.sources.tables import Tables
 
 
@@ -27,6 +29,7 @@ class Context:
         self.root = root
         self.params = params
         self.t = Tables(spark, root)
+        ensure_checkpoint_dir(spark)
 
     # -- prices ---------------------------------------------------------
     @cached_property
@@ -39,14 +42,16 @@ class Context:
 
     @cached_property
     def cube_deflator_build(self) -> DeflatorBuild:
-        """Deflators at the aid cubes' price base year (equal to the ledger's by default)."""
+        """Deflators at the aid cubes' price base year (the ledger's build when they agree)."""
+        if self.params.cube_base_year == self.params.base_year:
+            return self.deflator_build
         return DeflatorBuild(self.t.macro_releases, self.t.oecd_cube, self.params,
                              base_year=self.params.cube_base_year)
 
     @cached_property
     def donor_deflators(self) -> DataFrame:
-        return deflators_by_donor_name(self.cube_deflator_build.panel, self.t.countries,
-                                       self.params.donor_name_fixes)
+        return keep_small(deflators_by_donor_name(self.cube_deflator_build.panel, self.t.countries,
+                                                  self.params.donor_name_fixes))
 
     # -- flow dimensions --------------------------------------------------
     @cached_property

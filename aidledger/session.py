@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,21 @@ def build_session(master: str = "local[*]", app_name: str = "aidledger",
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the folder the session names.
+
+    On a cluster ``spark.checkpoint.dir`` must name a shared folder. Only a
+    local session without the setting gets a fresh private folder.
+    """
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if current:
+        return checkpoint_dir(spark)
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+    return checkpoint_dir(spark, tempfile.mkdtemp(prefix="aidledger-checkpoint-"))
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
