@@ -179,10 +179,12 @@ def extrapolate_deflators(panel: DataFrame, gdp: DataFrame) -> DataFrame:
     before = eligible & (F.col("year") < F.col("_fy"))
     est = (F.when(after, F.col("_lv") * F.pow(F.col("_r"), F.col("year") - F.col("_ly")))
            .when(before, F.try_divide(F.col("_fv"), F.pow(F.col("_r"), F.col("_fy") - F.col("year")))))
-    return (p.withColumn("gdp_defl", F.when(after | before, est).otherwise(F.col("gdp_defl")))
-            .withColumn("source", F.when(after | before, F.concat(F.col("source"), F.lit("_est")))
-                        .otherwise(F.col("source")))
-            .drop("_any_null", "_fy", "_ly", "_fv", "_lv", "_r"))
+    filled = after | before
+    return (p.select(*[c for c in panel.columns if c not in ("gdp_defl", "source")],
+                     F.when(filled, est).otherwise(F.col("gdp_defl")).alias("gdp_defl"),
+                     F.when(filled, F.concat(F.col("source"), F.lit("_est"))).otherwise(F.col("source"))
+                     .alias("source"))
+            .select(*panel.columns))
 
 
 def deflator_gaps(panel: DataFrame) -> DataFrame:
