@@ -102,7 +102,7 @@ def official_deflators(cube: DataFrame, release: DataFrame, base_year: int,
     d = (d.withColumn("_newest", F.max("price_base_year").over(g))
          .filter(F.col("price_base_year") == F.col("_newest"))
          .withColumn("_base", F.max(F.when(F.col("year") == base_year, F.col("value"))).over(g)))
-    names = release.select(F.col("country").alias("donor"), "iso").distinct()
+    names = release.groupBy(F.col("country").alias("donor")).agg(F.min("iso").alias("iso"))
     d = d.join(fixed_broadcast(names), "donor", "left")
     iso = (F.when(F.col("donor") == "Total DAC", F.lit("DAC"))
            .when(F.col("donor") == "EU Institutions", F.lit("EUI"))
