@@ -60,13 +60,14 @@ def dedupe_boundary_flows(flows: DataFrame) -> DataFrame:
     Rows not on a shared boundary are all kept. Among shared rows an id keeps
     its first ``incoming`` row, else its first ``internal`` row, where first
     means the smallest (query_year, row_ordinal). Only the shared rows are
-    shuffled, on ``id``, with map-side pre-aggregation so that an id listed
-    many times never reaches one task whole.
+    shuffled, on ``id``, after a map-side limit of one row per id and task,
+    so an id listed many times never reaches one task whole; columns the
+    caller does not use are pruned from the scan.
     """
-    kept = flows.filter(not_true(F.col("boundary") == "outgoing"))
-    shared = F.coalesce(F.col("on_boundary") == "shared", F.lit(False))
-    others = kept.filter(~shared)
-    candidates = kept.filter(shared & F.col("boundary").isin("incoming", "internal"))
+    # Written as plain comparisons and null tests so that Parquet can skip row groups.
+    kept = flows.filter(F.col("boundary").isNull() | (F.col("boundary") != "outgoing"))
+    others = kept.filter(F.col("on_boundary").isNull() | (F.col("on_boundary") != "shared"))
+    candidates = kept.filter((F.col("on_boundary") == "shared") & F.col("boundary").isin("incoming", "internal"))
     rank = F.when(F.col("boundary") == "incoming", F.lit(0)).otherwise(F.lit(1))
     chosen = first_per_key(candidates, ["id"], [rank, F.col("query_year"), F.col("row_ordinal")])
     return others.unionByName(chosen)

@@ -93,14 +93,15 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], pattern: str, name: str,
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key group under an explicit order.
 
-    Implemented as a grouped ``min_by`` over the whole row, which Spark
-    pre-aggregates on the map side, so a key holding a large share of the
-    rows never lands in one task as a single sorted partition.
+    Written as ``row_number() == 1`` over a window partitioned by the keys.
+    Spark plans this with a partial group limit before the shuffle, so each
+    map task sends at most one row per key (a key holding a large share of
+    the rows never reaches one task whole), and columns the caller never
+    uses are pruned from the scan.
     """
-    cols = df.columns
-    return (df.groupBy(*keys)
-            .agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_row"))
-            .select("_row.*"))
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_first_rank", F.row_number().over(w)).filter(F.col("_first_rank") == 1).drop(
+        "_first_rank")
 
 
 def carry_forward(df: DataFrame, year_col: str, from_year: Column | int, to_year: Column | int) -> DataFrame:
