@@ -12,7 +12,9 @@ remove that id's curated rows anywhere. Each micro-batch therefore:
    ids seen so far (only the affected id buckets are read);
 3. rewrites the affected year partitions of the ledger: the rows of
    untouched ids in those years plus the re-curated rows. The new content is
-   checkpointed first, so the rewrite never reads the files it replaces.
+   checkpointed first, so the rewrite never reads the files it replaces. An
+   index of (id, year) pairs, bucketed like the raw store, says which years
+   hold a touched id's old rows, so only those partitions are read.
 
 After the stream is drained the ledger equals a batch curation of all rows,
 whatever the arrival order, batch sizes or restarts.
@@ -46,8 +48,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_store: str, ledger: str,
                  curate: Callable[[DataFrame], DataFrame], raw_columns: list[str],
                  buckets: int = ID_BUCKETS) -> None:
-    """Land one micro-batch and rewrite the ledger years it affects."""
-    landed_path = f"{raw_store.rstrip('/')}/batch_id={batch_id}"
+    """Land one micro-batch and rewrite the ledger years it affects.
+
+    An index of (id, year) pairs of the current ledger, bucketed like the
+    raw store, tells which years hold old rows of the touched ids; only those
+    year partitions and the touched buckets are read.
+    """
+    raw_store = raw_store.rstrip("/")
+    index_store = f"{ledger.rstrip('/')}_index"
+    landed_path = f"{raw_store}/batch_id={batch_id}"
     (batch.withColumn("id_bucket", _bucket("id", buckets))
      .write.mode("overwrite").partitionBy("id_bucket").parquet(landed_path))
     landed = spark.read.parquet(landed_path)
@@ -55,30 +64,42 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_store
     touched_buckets = [r[0] for r in landed.select("id_bucket").distinct().collect()]
     if not touched_buckets:
         return
-    raw = (spark.read.parquet(raw_store).filter(F.col("id_bucket").isin(touched_buckets))
-           .join(ids, "id", "left_semi").select(*raw_columns))
-    fresh = curate(raw)
-    old = _read_or_none(spark, ledger)
+    in_touched = F.col("id_bucket").isin(touched_buckets)
+    raw = spark.read.parquet(raw_store).filter(in_touched).join(ids, "id", "left_semi").select(*raw_columns)
+    fresh = curate(raw).checkpoint(eager=True)
+    index = _read_or_none(spark, index_store)
+    old_index = index.filter(in_touched) if index is not None else None
     new_years = fresh.select("year")
-    if old is not None:
-        old_touched = old.join(ids, "id", "left_semi")
-        years_df = new_years.unionByName(old_touched.select("year")).distinct()
+    if old_index is not None:
+        years_df = new_years.unionByName(old_index.join(ids, "id", "left_semi").select("year"))
     else:
-        years_df = new_years.distinct()
-    years = [r[0] for r in years_df.filter(F.col("year").isNotNull()).collect()]
-    if not years:
-        return
-    content = fresh.filter(F.col("year").isin(years))
-    if old is not None:
-        kept = old.filter(F.col("year").isin(years)).join(ids, "id", "left_anti")
-        content = kept.unionByName(content.select(*kept.columns))
-    content = content.checkpoint(eager=True)
-    written = {r[0] for r in content.select("year").distinct().collect()}
-    write_year_partitions(content, ledger)
-    for y in sorted(set(years) - written):
-        # A year whose last rows moved elsewhere: replace its partition with an empty one.
-        content.filter(F.lit(False)).drop("year").write.mode("overwrite").parquet(
-            f"{ledger.rstrip('/')}/year={y}")
+        years_df = new_years
+    years = [r[0] for r in years_df.filter(F.col("year").isNotNull()).distinct().collect()]
+
+    # The index of the touched buckets: other ids' pairs plus the fresh pairs.
+    fresh_pairs = fresh.select("id", "year").distinct().withColumn("id_bucket", _bucket("id", buckets))
+    if old_index is not None:
+        fresh_pairs = old_index.join(ids, "id", "left_anti").unionByName(fresh_pairs).distinct()
+    fresh_pairs = fresh_pairs.checkpoint(eager=True)
+
+    if years:
+        content = fresh.filter(F.col("year").isin(years))
+        old = _read_or_none(spark, ledger)
+        if old is not None:
+            kept = old.filter(F.col("year").isin(years)).join(ids, "id", "left_anti")
+            content = kept.unionByName(content.select(*kept.columns))
+        content = content.checkpoint(eager=True)
+        written = {r[0] for r in content.select("year").distinct().collect()}
+        write_year_partitions(content, ledger)
+        for y in sorted(set(years) - written):
+            # A year whose last rows moved elsewhere: replace its partition with an empty one.
+            content.filter(F.lit(False)).drop("year").write.mode("overwrite").parquet(
+                f"{ledger.rstrip('/')}/year={y}")
+    (fresh_pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("id_bucket").parquet(index_store))
+    for b in sorted(set(touched_buckets) - {r[0] for r in fresh_pairs.select("id_bucket").distinct().collect()}):
+        fresh_pairs.filter(F.lit(False)).drop("id_bucket").write.mode("overwrite").parquet(
+            f"{index_store}/id_bucket={b}")
 
 
 def as_stream_source(path: str) -> str:
