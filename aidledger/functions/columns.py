@@ -93,3 +93,32 @@ def map_exact(c: str | Column, mapping: dict[str, str]) -> Column:
     """Look a whole value up in ``mapping``; values not found give null."""
     lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     return F.try_element_at(lookup, col(c))
+
+
+def nullify_tokens(df, tokens=("NULL", "n/a", "--"), columns=None):
+    """Turn placeholder text (``NULL``, ``n/a``, ``--``) into null in string columns."""
+    from pyspark.sql.types import StringType
+
+    names = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in names})
+
+
+def flatten_details(df, column: str = "report_details", prefix: str | None = None, sep: str = "; "):
+    """Each field of an array of records becomes a column of ``sep``-joined values.
+
+    ``report_details`` gives ``report_details_organization``,
+    ``report_details_reporter_type`` and so on; the array column is dropped.
+    An empty array gives ``""``, a null array null.
+    """
+    from pyspark.sql.types import ArrayType, StructType
+
+    dtype = df.schema[column].dataType
+    if not (isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType)):
+        raise ValueError(f"{column} is not an array of records")
+    prefix = f"{column}_" if prefix is None else prefix
+    def field_of(name: str):
+        return lambda x: x.getField(name).cast("string")
+
+    fields = {f"{prefix}{f.name}": F.array_join(F.transform(F.col(column), field_of(f.name)), sep)
+              for f in dtype.elementType.fields}
+    return df.withColumns(fields).drop(column)

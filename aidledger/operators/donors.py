@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidledger.functions.columns import safe_divide
-from aidledger.operators.relational import combine_components, fixed_broadcast
+from aidledger.operators.relational import carry_forward, combine_components, fixed_broadcast
 
 TOTAL_RECIPIENT_CODE = 10100
 HUMANITARIAN_CODE = 216
@@ -234,8 +234,7 @@ def extend_other_channels(imputed: DataFrame, donor_defl: DataFrame, years: Data
     y = fixed_broadcast(years.select("mums_last", "dac2a_last"))
     tagged = imputed.crossJoin(y)
     behind = F.col("mums_last") < F.col("dac2a_last")
-    carried = (tagged.filter(behind & (F.col("year") == F.col("mums_last")))
-               .withColumn("year", F.explode(F.sequence(F.col("mums_last") + 1, F.col("dac2a_last")))))
+    carried = carry_forward(tagged, "year", F.col("mums_last"), F.col("dac2a_last"))
     kept = tagged.filter(~behind | (F.col("year") <= F.col("mums_last")))
     allrows = kept.unionByName(carried)
     own = fixed_broadcast(_deflator_by_name(donor_defl).withColumnRenamed("year", "_own_year"))

@@ -113,5 +113,14 @@ def carry_forward(df: DataFrame, year_col: str, from_year: Column | int, to_year
     return src.withColumn(year_col, F.explode(years))
 
 
-def by_key(keys: Sequence[str]):
-    return Window.partitionBy(*keys)
+def pivot_years(df: DataFrame, dims: Sequence[str], years: Sequence[int], value: str = "value",
+                year_col: str = "year", fill: float | None = 0.0) -> DataFrame:
+    """Observations -> one row per series and one column per listed year.
+
+    The year list is passed in, so Spark plans the pivot without a pass to
+    find the distinct years; absent cells get ``fill``.
+    """
+    wide = df.groupBy(*dims).pivot(year_col, list(years)).agg(F.max(value))
+    if fill is not None:
+        wide = wide.fillna(fill, subset=[str(y) for y in years])
+    return wide

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aidledger.operators import flows as fl
 from aidledger.sources import documents as docs
 from aidledger.sources.sinks import read_year_partitions, refresh_partitions, write_year_partitions
+from aidledger.sources.tables import read_landed_csv
 from aidledger.streaming.ledger import start_ledger_stream
 from tests.test_flows import RAW, raw_rows
 
@@ -195,3 +196,31 @@ def test_stream_equals_batch_after_late_rows(spark, scratch):
     batch_rows = sorted(tuple(r) for r in curate(df).select("id", "row_ordinal", "year", "amount_usd").collect())
     assert stream_rows == batch_rows
     assert (1, 1, 2020, 10.0) not in stream_rows
+
+
+def test_flatten_details_and_tokens(spark):
+    from aidledger.functions.columns import flatten_details, nullify_tokens
+    df = spark.createDataFrame(
+        [(1, [("A", "Donor"), ("B", None)], "n/a"), (2, [], "x"), (3, None, "--")],
+        "id long, report_details array<struct<organization:string,reporter_type:string>>, note string")
+    out = {r.id: r for r in nullify_tokens(flatten_details(df)).collect()}
+    assert out[1].report_details_organization == "A; B" and out[1].report_details_reporter_type == "Donor"
+    assert out[2].report_details_organization == "" and out[3].report_details_organization is None
+    assert out[1].note is None and out[2].note == "x"
+
+
+def test_landed_csv_keeps_blank_text_and_nulls_tokens(spark, scratch):
+    with open(f"{scratch}/flows.csv", "w", encoding="utf-8") as fh:
+        fh.write("id;iso2;source_org_id;amount\n1;NA;;1,5\n2;--;12; 4\n")
+    df = read_landed_csv(spark, f"{scratch}/flows.csv", "id long, iso2 string, source_org_id string, amount string",
+                         sep=";", blank_text=("source_org_id",))
+    got = {r.id: r for r in df.collect()}
+    assert got[1].iso2 == "NA" and got[1].source_org_id == "" and got[2].iso2 is None
+
+
+def test_pivot_years_fills_absent_cells(spark):
+    from aidledger.operators.relational import pivot_years
+    df = spark.createDataFrame([("a", 2000, 1.0), ("a", 2001, 2.0), ("b", 2001, 3.0)],
+                               "series string, year int, value double")
+    got = {r.series: (r["2000"], r["2001"]) for r in pivot_years(df, ["series"], [2000, 2001]).collect()}
+    assert got == {"a": (1.0, 2.0), "b": (0.0, 3.0)}
