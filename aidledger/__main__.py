@@ -5,8 +5,10 @@
 Reports are written as CSV with a header; the curated ledger one Parquet
 partition per year; caseloads one Parquet partition per plan year; the
 donor job writes both its component and its published (summed) table.
-On a cluster, submit it with ``spark-submit -m aidledger`` and set
-``spark.checkpoint.dir`` to a shared folder.
+Outputs go to a new folder (the command fails rather than replace existing
+files), except the ledger, whose year partitions are replaced one by one.
+On a cluster, submit it with ``spark-submit`` and set ``spark.checkpoint.dir``
+to a shared folder.
 """
 
 from __future__ import annotations
@@ -31,10 +33,10 @@ def write_result(spark: SparkSession, job: str, root: str, out: str) -> None:
     if job == "curate_flows":
         write_year_partitions(jobs.curate_flows(spark, root), out)
     elif job == "plan_caseloads":
-        caseloads_with_year(read_table(spark, root, "plan_documents")).write.mode("overwrite") \
+        caseloads_with_year(read_table(spark, root, "plan_documents")).write.mode("errorifexists") \
             .partitionBy("plan_year").parquet(out)
     elif job == "build_deflators":
-        jobs.build_deflators(spark, root).coalesce(1).write.mode("overwrite").parquet(out)
+        jobs.build_deflators(spark, root).coalesce(1).write.mode("errorifexists").parquet(out)
     elif job == "donor_assistance":
         write_csv(jobs.donor_assistance(spark, root), f"{out}/components", single_file=True)
         write_csv(jobs.donor_assistance_summed(spark, root), f"{out}/summed", single_file=True)
@@ -46,7 +48,7 @@ def write_result(spark: SparkSession, job: str, root: str, out: str) -> None:
     elif job in CSV_REPORTS:
         write_csv(getattr(jobs, job)(spark, root), out, single_file=True)
     else:
-        getattr(jobs, job)(spark, root).write.mode("overwrite").parquet(out)
+        getattr(jobs, job)(spark, root).write.mode("errorifexists").parquet(out)
 
 
 def main() -> None:

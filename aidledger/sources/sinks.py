@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None, single_file: bool = False) -> None:
-    """Write a report as CSV with a header (optionally compressed, e.g. ``gzip``)."""
+    """Write a report as CSV with a header (optionally compressed, e.g. ``gzip``).
+
+    The folder must not exist yet: a report never replaces files it did not write.
+    """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite").option("header", True)
+    writer = out.write.mode("errorifexists").option("header", True)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -55,15 +58,16 @@ def read_year_partitions(spark: SparkSession, root: str, years: Iterable[int], y
     base = root.rstrip("/")
     glob = f"{base}/{year_col}={{{','.join(str(y) for y in ys)}}}"
     reader = spark.read.option("basePath", base).option("mergeSchema", True)
-    try:
-        if not ys:
-            raise AnalysisException("no years requested")
-        return reader.parquet(glob)
-    except AnalysisException:
-        if schema is None:
-            return reader.parquet(base).limit(0) if _exists(spark, base) else spark.createDataFrame(
-                [], f"{year_col} int")
+    if ys:
+        try:
+            return reader.parquet(glob)
+        except AnalysisException:
+            pass
+    if schema is not None:
         return spark.createDataFrame([], schema)
+    if _exists(spark, base):
+        return reader.parquet(base).limit(0)
+    return spark.createDataFrame([], f"{year_col} int")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -224,3 +224,12 @@ def test_pivot_years_fills_absent_cells(spark):
                                "series string, year int, value double")
     got = {r.series: (r["2000"], r["2001"]) for r in pivot_years(df, ["series"], [2000, 2001]).collect()}
     assert got == {"a": (1.0, 2.0), "b": (0.0, 3.0)}
+
+
+def test_read_of_absent_years_is_empty(spark, scratch):
+    store = f"{scratch}/store"
+    assert read_year_partitions(spark, store, [2019]).count() == 0
+    write_year_partitions(spark.createDataFrame([(2019, 1)], "year int, v int"), store)
+    empty = read_year_partitions(spark, store, [2030])
+    assert empty.count() == 0 and "v" in empty.columns
+    assert read_year_partitions(spark, store, []).count() == 0
