@@ -8,7 +8,6 @@ DataFrame; the per-rule jobs return one row per raw record (keyed by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aidledger.operators import flows as fl
 from aidledger.plans.context import Context
