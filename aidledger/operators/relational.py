@@ -18,12 +18,17 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
     Used for dimensions that grow with the data (organisations, their
-    coding). The check reads at most ``max_rows + 1`` rows. Above the bound
-    the frame is returned unhinted, so the join becomes a shuffle join that
-    adaptive execution can still split for skewed keys.
+    coding). The check reads at most ``max_rows + 1`` rows of the frame, kept
+    in memory so the broadcast does not compute it again. Above the bound the
+    frame is released and returned unhinted, so the join becomes a shuffle
+    join that adaptive execution can still split for skewed keys.
     """
+    df = df.persist()
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df
 
 
 def keep_small(df: DataFrame) -> DataFrame:

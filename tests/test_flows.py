@@ -102,3 +102,16 @@ def test_deflate_falls_back_to_the_aggregate(spark):
     assert got[2].amount_usd_defl == pytest.approx(125.0)
     assert got[2].amount_usd_defl_millions == pytest.approx(125.0 / 1e6)
     assert got[3].deflator == 0.0 and got[3].amount_usd_defl is None
+
+
+def test_curation_without_broadcast_dimensions_is_the_same(spark):
+    """Above the broadcast bound the organisation joins become shuffle joins; rows must not change."""
+    from aidledger import jobs
+    from aidledger.params import Params
+    from tests.conftest import data_dir
+    root = f"{data_dir()}/odd"
+    cols = ["row_ordinal", "year", "dummy", "source_org_country", "destination_orgtype", "destination_ngotype",
+            "amount_usd_defl"]
+    small = jobs.curate_flows(spark, root).select(*cols)
+    shuffled = jobs.curate_flows(spark, root, Params(broadcast_row_limit=0)).select(*cols)
+    assert sorted(map(tuple, small.collect()), key=repr) == sorted(map(tuple, shuffled.collect()), key=repr)
