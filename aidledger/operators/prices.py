@@ -214,7 +214,7 @@ class DeflatorBuild:
         self.base_year = params.base_year if base_year is None else base_year
         self.currency = params.currency if currency is None else currency
         self.params = params
-        self.release = chosen_release(macro, params.as_of)
+        self.release = keep_small(chosen_release(macro, params.as_of))
         self.long = macro_long_series(self.release)
         self.gdp = keep_small(constant_price_gdp(self.long, self.base_year, self.currency))
         self.implicit = implicit_deflator(self.gdp)
