@@ -21,6 +21,7 @@ ORG = "org_id bigint, org_name string, categories array<struct<name:string>>, "
 
 
 def test_json_envelopes_keep_records_and_tags(spark, scratch):
+    # Made-up organisation records for the test.
     for tag, records in {"2020": [{"org_id": 1, "org_name": "A", "categories": [{"name": "NGO"}], "locations": []}],
                          "2021": [{"org_id": 2, "org_name": "B", "categories": [], "locations": [{"id": 5, "name": "X"}]},
                                   {"org_id": 3, "org_name": "Cé", "categories": [], "locations": []}]}.items():
@@ -43,6 +44,7 @@ def test_paged_feed_keeps_every_record(spark, scratch):
 
 
 def test_code_list_labels_under_parents(spark, scratch):
+    # A made-up code list for the test.
     xml = ('<?xml version="1.0" encoding="UTF-8"?><CodeList>'
            '<Code value="1" parentCode="20001"><Description>Côte, d\'Ivoire</Description></Code>'
            '<Code value="2" parentCode="20006"><Description>B</Description></Code>'
@@ -55,6 +57,7 @@ def test_code_list_labels_under_parents(spark, scratch):
 
 
 def test_statistical_message_fills_absent_cells(spark):
+    # A made-up message for the test.
     msg = {"structure": {"dimensions": {
         "series": [{"id": "D", "values": [{"id": "a", "name": "Donor A"}, {"id": "b", "name": "Donor B"}]},
                    {"id": "R", "values": [{"id": "r", "name": "Rec"}]}],
@@ -118,6 +121,7 @@ def test_zipped_tables_pick_the_wanted_member(spark, scratch):
 
 
 def test_first_matching_link(spark):
+    # Made-up pages for the test.
     pages = spark.createDataFrame(
         [(1, '<a href="/x.pdf">x</a><a data-href="no.zip"></a><A HREF=\'files/b.zip\'>b</a><a href="c.zip">'),
          (2, "<p>no links</p>"), (3, None)], "page_id long, html string")
@@ -210,6 +214,7 @@ def test_flatten_details_and_tokens(spark):
 
 
 def test_landed_csv_keeps_blank_text_and_nulls_tokens(spark, scratch):
+    # Made-up landed rows for the test.
     with open(f"{scratch}/flows.csv", "w", encoding="utf-8") as fh:
         fh.write("id;iso2;source_org_id;amount\n1;NA;;1,5\n2;--;12; 4\n")
     df = read_landed_csv(spark, f"{scratch}/flows.csv", "id long, iso2 string, source_org_id string, amount string",
