@@ -8,12 +8,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job needs: ANSI arithmetic with explicit try_* functions,
-# UTC timestamps, adaptive execution with skew splitting for hot keys, and
+# UTC timestamps, adaptive execution with skew splitting for hot keys (one
+# source organisation or destination country can hold a large share of the
+# flows), shuffle partitions coalesced to about 128 MB after each exchange, and
 # dynamic partition overwrite so that refreshing a year rewrites only that year.
 CORE_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
