@@ -31,6 +31,9 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+SMALL_TABLE_PARTITIONS = 4
+
+
 def keep_small(df: DataFrame) -> DataFrame:
     """Checkpoint a small derived table that several branches of a job reuse.
 
@@ -40,7 +43,9 @@ def keep_small(df: DataFrame) -> DataFrame:
     cuts its lineage: later plans stay small, and a lost executor does not
     force the whole chain that built the table to run again.
     """
-    return df.checkpoint(eager=True)
+    # A few partitions are plenty for these tables and keep a cluster's large
+    # shuffle-partition setting from writing thousands of tiny files.
+    return df.coalesce(SMALL_TABLE_PARTITIONS).checkpoint(eager=True)
 
 
 def fixed_broadcast(df: DataFrame) -> DataFrame:
