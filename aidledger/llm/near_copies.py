@@ -269,33 +269,37 @@ def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = P
 
     def within(rows: pa.Table) -> pa.Table:
         vertices = rows.column("vertex").to_numpy()
-        return pa.table({"vertex": vertices, "class": vertices[link_members(_arrays(rows.column("members")), percent)]})
+        return pa.table({"vertex": vertices, "class": vertices[link_members(_arrays(rows.column("members")), percent)],
+                         "group": rows.column("group")})
 
+    # Each task compares all its members, whatever their groups, so only pairs of different bins are left.
     own = stored(sets.select("vertex", "members").join(_groups(sets), "vertex")
-                 .groupBy(F.pmod("group", F.lit(bins)).alias("bin")).applyInArrow(within, "vertex long, class long"))
-    index = stored(sets.select("vertex", F.explode("prefix").alias("shingle")).join(own, "vertex").distinct())
-    holding = index.select("shingle", F.col("class").alias("other")).distinct()
-    asked = stored(index.join(holding, "shingle").filter("other < class").select("vertex", "other").distinct())
+                 .groupBy(_bin("group", bins)).applyInArrow(within, "vertex long, class long, group long"))
+    index = stored(sets.select("vertex", F.explode("prefix").alias("shingle"))
+                   .join(own.select("vertex", "group"), "vertex").distinct())
+    union = index.select("shingle", F.col("group").alias("other")).distinct()
+    elsewhere = (F.col("other") < F.col("group")) & (_bin("other", bins) != _bin("group", bins))
+    asked = stored(index.alias("i").join(union.alias("u"), (F.col("i.shingle") == F.col("u.shingle")) & elsewhere)
+                   .select("vertex", "other").distinct())
 
     def across(members: pa.Table, queries: pa.Table) -> pa.Table:
-        a, b = [], []
-        groups, sought = members.column("class").to_numpy(), queries.column("other").to_numpy()
-        held, asking, names = _arrays(members.column("members")), _arrays(queries.column("query")), queries.column("asking")
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        groups, sought = members.column("group").to_numpy(), queries.column("other").to_numpy()
+        held, asking = _arrays(members.column("members")), _arrays(queries.column("query"))
+        classes, names = members.column("class").to_numpy(), queries.column("asking").to_numpy()
         order, ask = np.argsort(groups, kind="stable"), np.argsort(sought, kind="stable")
         for group in np.unique(sought):
             inside = order[slice(*np.searchsorted(groups[order], [group, group + 1]))]
             matrix = Matrix([held[i] for i in inside])
             for i in ask[slice(*np.searchsorted(sought[ask], [group, group + 1]))]:
-                if len(matrix.linked(asking[i], percent)):
-                    a.append(names[int(i)].as_py())
-                    b.append(int(group))
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+                b.append(np.unique(classes[inside[matrix.linked(asking[i], percent)]]))
+                a.append(np.full(len(b[-1]), names[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    held = (own.join(asked.select(F.col("other").alias("class")).distinct(), "class", "left_semi")
+    held = (own.join(asked.select(F.col("other").alias("group")).distinct(), "group", "left_semi")
             .join(sets.select("vertex", "members"), "vertex"))
     asking = asked.join(sets, "vertex").select(F.col("vertex").alias("asking"), "other", F.col("members").alias("query"))
-    place = lambda name: F.pmod(F.xxhash64(name), F.lit(bins)).alias("bin")
-    links = (held.groupBy(_bin("class", bins)).cogroup(asking.groupBy(_bin("other", bins)))
+    links = (held.groupBy(_bin("group", bins)).cogroup(asking.groupBy(_bin("other", bins)))
              .applyInArrow(across, "a long, b long"))
     links = links.unionByName(own.select(F.col("vertex").alias("a"), F.col("class").alias("b")))
     classes = connected_components(links)
