@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+MARKS = ".,;:!?&#$%*|()[]{}<>\"'-"
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,6 +46,13 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     return coded.indices.to_numpy(zero_copy_only=False), starts, coded.dictionary
 
 
+def bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Like ``split_words``, without the punctuation around each word (which may leave it empty)."""
+    codes, starts, words = split_words(texts)
+    bare = pc.utf8_trim(words, characters=MARKS).dictionary_encode()
+    return (bare.indices.to_numpy()[codes] if len(codes) else codes), starts, bare.dictionary
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every task and run."""
     if not len(values):
