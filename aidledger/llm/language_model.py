@@ -242,12 +242,12 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             part += batch.num_rows
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             docs = pa.RecordBatch.from_arrays(
-                [pa.array(rows), batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(starts)),
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(starts)),
                  pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names=_NAMES)
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, docs.schema) as writer:
                 writer.write_batch(docs)
-            out = [(int(part % buckets), sink.getvalue().to_pybytes(), 0, None, None)]
+            out = [(int(part % buckets), sink.getvalue().to_pybytes(), int(rows[0]), None, None)]
             rare = np.flatnonzero(counts[stream] < 0)
             words, holders = hashes[stream[rare]], owner[rare]
             bucket = (words % np.uint64(buckets)).astype(np.int64)
@@ -261,41 +261,49 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
                                              names=["bucket", "documents", "first", "words", "holders"])
 
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-
     def count(rows: pa.Table) -> pa.Table:
-        words, holders, held, out = [], [], [], []
-        for row in rows.to_pylist():
-            if row["documents"] is not None:
-                out.append(pa.ipc.open_stream(row["documents"]).read_all())
-                continue
-            code = np.zeros((len(row["words"]) // 6, 8), np.uint8)
-            code[:, :6] = np.frombuffer(row["words"], np.uint8).reshape(-1, 6)
-            words.append(code.view("<u8")[:, 0])
-            own = np.frombuffer(row["holders"], "<u4")
-            holders.append(row["first"] + (own >> 1).astype(np.int64))
-            held.append(own & 1)
-        if words:
-            _, place = np.unique(np.concatenate(words), return_inverse=True)
-            counts = np.bincount(place, weights=1 - np.concatenate(held))[place]
-            names, place = np.unique(np.concatenate(holders), return_inverse=True)
-            part = np.bincount(place, weights=np.log10(counts + 1))
-            known = np.bincount(place, weights=counts > 0).astype(np.int64)
-            nothing = pa.nulls(len(names), pa.int64())
-            out.append(pa.table([pa.array(names), nothing, nothing.cast(pa.bool_()), nothing, pa.array(known),
-                                 pa.array(part), pa.array(part)], names=_NAMES))
-        return pa.concat_tables(out)
-
-    parts = (documents.select("doc_id", "text", "held_out")
-             .mapInArrow(run, "bucket int, documents binary, first long, words binary, holders binary")
-             .groupBy("bucket").applyInArrow(count, schema))
-    return (parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row"))
-
-
-_NAMES = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+        """For each slice, what the bucket's words add to its texts: known words and a part of the scores."""
+        documents = rows.filter(pc.is_valid(rows.column("documents")))
+        sent = rows.filter(pc.is_null(rows.column("documents"))).to_pylist()
+        out = [(r["first"], r["documents"], None) for r in documents.to_pylist()]
+        if sent:
+            code = np.zeros((sum(len(r["words"]) for r in sent) // 6, 8), np.uint8)
+            code[:, :6] = np.frombuffer(b"".join(r["words"] for r in sent), np.uint8).reshape(-1, 6)
+            holders = [np.frombuffer(r["holders"], "<u4") for r in sent]
+            _, place = np.unique(code.view("<u8")[:, 0], return_inverse=True)
+            counts = np.bincount(place, weights=1 - (np.concatenate(holders) & 1).astype(int))[place]
+            ends = np.cumsum([len(h) for h in holders])
+            for r, own, found in zip(sent, holders, np.split(counts, ends[:-1]), strict=True):
+                sums = [np.bincount(own >> 1, weights=w) for w in (found > 0, np.log10(found + 1))]
+                out.append((r["first"], None, np.stack(sums).astype("<f8").tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.binary(), pa.binary()),
+                                                        strict=True)], names=["first", "documents", "sums"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """The texts of one slice with the parts from all buckets."""
+        rows = rows.to_pylist()
+        docs = pa.ipc.open_stream(next(r["documents"] for r in rows if r["documents"] is not None)).read_all()
+        known, part = np.zeros((2, docs.num_rows))
+        for r in rows:
+            if r["sums"] is not None:
+                sums = np.frombuffer(r["sums"], "<f8").reshape(2, -1)
+                known[:sums.shape[1]] += sums[0]
+                part[:sums.shape[1]] += sums[1]
+        return pa.table([docs.column("doc_id"), docs.column("held_out"), docs.column("n_tokens"),
+                         pa.array(docs.column("n_known").to_numpy() + known.astype(np.int64)),
+                         pa.array(np.full(docs.num_rows, model.tokens, np.int64)),
+                         pa.array(docs.column("base_score").to_numpy() + part),
+                         pa.array(docs.column("score").to_numpy() + part)],
+                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (documents.select("doc_id", "text", "held_out")
+            .mapInArrow(run, "bucket int, documents binary, first long, words binary, holders binary")
+            .groupBy("bucket").applyInArrow(count, "first long, documents binary, sums binary")
+            .groupBy("first").applyInArrow(add_up, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                                                   "train_tokens long, base_score double, score double"))
+
+
+_NAMES = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
 
 
 def score_likelihood(spark, root: str) -> DataFrame:
