@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aidledger.llm.words import text_slices
 
-ROWS_PER_CLASS = 4000
+ROWS_PER_CLASS = 2500
 
 
 def fold(doc_id: Column, folds: int) -> Column:

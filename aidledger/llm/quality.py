@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aidledger.llm.labelled import fold, labelled_sample, sigmoid, text_score
 from aidledger.llm.tables import read_corpus
-from aidledger.llm.words import split_words
+from aidledger.llm.words import split_words, text_slices
 
 FOLDS, HELD_OUT, THRESHOLD = 3, 1, 0.5
 PASSAGE_WORDS = 64
@@ -71,7 +71,10 @@ class QualityModel:
     """Gated attention over passages; scores texts from 0 to 1. Fitted on texts with labels 0 and 1."""
 
     def __init__(self, texts: list[str], labels: np.ndarray, share: float, hidden: int = HIDDEN, steps: int = STEPS):
-        x, firsts = encode_passages(pa.array(texts, pa.string()))
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        parts = [encode_passages(part.column("text")) for part in text_slices([batch])] or [encode_passages(batch.column(0))]
+        x = np.concatenate([features for features, _ in parts])
+        firsts = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(starts) for _, starts in parts]))]).astype(np.int64)
         self.mean, self.scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (0.0, 1.0)
         width, chance = x.shape[1], np.random.default_rng(0)
         shapes = [(width, hidden), (hidden,), (hidden, hidden), (hidden, hidden), (hidden,), (hidden,), (1,)]
