@@ -19,6 +19,8 @@ from pyspark.sql import SparkSession
 
 from aidledger import jobs
 from aidledger.operators.needs import plan_caseloads as caseloads_with_year
+from aidledger.plans import totals
+from aidledger.plans.context import Context
 from aidledger.session import CORE_CONF, ensure_checkpoint_dir
 from aidledger.sources.sinks import write_csv, write_year_partitions
 from aidledger.sources.tables import read_table
@@ -41,10 +43,10 @@ def write_result(spark: SparkSession, job: str, root: str, out: str) -> None:
         write_csv(jobs.donor_assistance(spark, root), f"{out}/components", single_file=True)
         write_csv(jobs.donor_assistance_summed(spark, root), f"{out}/summed", single_file=True)
     elif job == "government_assistance":
-        detailed = jobs.government_assistance(spark, root)
-        write_csv(detailed, f"{out}/detailed", single_file=True)
-        write_csv(detailed.select("donor", "year", "total_donor_ha", "iso3"), f"{out}/short", single_file=True)
-        write_csv(jobs.annual_assistance(spark, root), f"{out}/annual", single_file=True)
+        context = Context(spark, root)  # shared, so that the ledger is curated once for all three reports
+        write_csv(totals.government_components(context), f"{out}/detailed", single_file=True)
+        write_csv(totals.government_assistance(context), f"{out}/short", single_file=True)
+        write_csv(totals.annual_assistance(context), f"{out}/annual", single_file=True)
     elif job in CSV_REPORTS:
         write_csv(getattr(jobs, job)(spark, root), out, single_file=True)
     else:

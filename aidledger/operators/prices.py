@@ -97,7 +97,7 @@ def official_deflators(cube: DataFrame, release: DataFrame, base_year: int,
                        currency: str = "USD") -> DataFrame:
     """Official donor deflators: newest series per donor, rebased, with iso codes."""
     d = (cube.filter(F.col("cube") == "DEFLATORS")
-         .select("donor", "year", "value", "price_base_year"))
+         .groupBy("donor", "year", "price_base_year").agg(F.max("value").alias("value")))
     g = Window.partitionBy("donor")
     d = (d.withColumn("_newest", F.max("price_base_year").over(g))
          .filter(F.col("price_base_year") == F.col("_newest"))

@@ -15,7 +15,7 @@ later step joins small donor tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidledger.functions.columns import not_true, recode, safe_divide
@@ -79,12 +79,16 @@ def flag_eligibility(restated: DataFrame, eligible: DataFrame) -> DataFrame:
             .drop("_e_iso", "_e_year", "_on_list"))
 
 
-def _new_money_filter(pooled_fund_name: str, exclude_mirrors: bool = True) -> Column:
-    cond = (not_true(F.col("domestic_response")) & F.coalesce(F.col("new_money"), F.lit(False))
-            & not_true(F.col("dest_org_name") == pooled_fund_name))
-    if exclude_mirrors:
-        cond = cond & not_true(F.col("dummy"))
-    return cond
+def new_money(flagged: DataFrame, pooled_fund_name: str) -> DataFrame:
+    """New, non-domestic money not sent to the pooled fund, summed by source country, type, year and eligibility.
+
+    All reported parts of the totals come from this table, whose size depends on the number
+    of countries and years, so the ledger behind it is curated once. Mirror rows stay apart.
+    """
+    rows = flagged.filter(not_true(F.col("domestic_response")) & F.coalesce(F.col("new_money"), F.lit(False))
+                          & not_true(F.col("dest_org_name") == pooled_fund_name))
+    return rows.groupBy("source_org_country", "source_org_iso3", "source_orgtype", "year", "dummy", "oda_eligible").agg(
+        F.sum("amount_usd_defl").alias("amount_usd_defl"))
 
 
 def _eligibility_sums(df: DataFrame, keys: list[str], oda: str, nonoda: str) -> DataFrame:
@@ -94,20 +98,20 @@ def _eligibility_sums(df: DataFrame, keys: list[str], oda: str, nonoda: str) ->
         (F.coalesce(F.sum(F.when(~F.col("oda_eligible"), amt)), F.lit(0.0)) / F.lit(1_000_000.0)).alias(nonoda))
 
 
-def reported_donor_flows(flagged: DataFrame, pooled_fund_name: str) -> DataFrame:
+def reported_donor_flows(money: DataFrame) -> DataFrame:
     """New money of committee governments and EU institutions, USD millions, by eligibility."""
-    rows = flagged.filter(
+    rows = money.filter(
         (F.coalesce(F.col("source_orgtype") == "DAC governments", F.lit(False))
          | F.coalesce(F.col("source_org_iso3") == "EUI", F.lit(False)))
-        & _new_money_filter(pooled_fund_name))
+        & not_true(F.col("dummy")))
     rows = rows.withColumn("donor", recode("source_org_country", {EU_SOURCE_COUNTRY: EU_DONOR}))
     return _eligibility_sums(rows, ["donor", "year"], "fts_oda_ha", "fts_nonoda_ha")
 
 
-def reported_eu_flows(flagged: DataFrame, pooled_fund_name: str) -> DataFrame:
+def reported_eu_flows(money: DataFrame) -> DataFrame:
     """Per year: reported EU institution flows to eligible and other recipients, USD millions."""
-    rows = flagged.filter(F.coalesce(F.col("source_org_country") == EU_SOURCE_COUNTRY, F.lit(False))
-                          & _new_money_filter(pooled_fund_name))
+    rows = money.filter(F.coalesce(F.col("source_org_country") == EU_SOURCE_COUNTRY, F.lit(False))
+                        & not_true(F.col("dummy")))
     return _eligibility_sums(rows, ["year"], "eu_oda", "eu_nonoda").withColumnRenamed("year", "_eu_year")
 
 
@@ -144,7 +148,7 @@ def reconcile_latest_year(reported: DataFrame, eu_alloc: DataFrame, assistance:
     fb, b, m = F.col("f"), F.col("b"), F.col("m")
     return both.crossJoin(last).select(
         "donor", F.col("d_last").alias("year"),
-        F.when(fb > b, fb).otherwise(b).alias("total_bilat"),
+        F.when((fb > b + m) | (fb > b), fb).otherwise(b).alias("total_bilat"),
         F.when(fb > b + m, F.lit(0.0)).otherwise(m).alias("total_imha"),
         F.when(fb > b + m, F.lit("FTS only")).when(fb > b, F.lit("FTS bilat + DAC imputed"))
         .otherwise(F.lit("DAC only")).alias("prelim_source"),
@@ -207,11 +211,10 @@ def member_donor_totals(assistance: DataFrame, reconciled: DataFrame, topped_up:
         (F.col("eu_imha") + F.col("fts_nonoda_imeu")).alias("total_donor_imeu"))
 
 
-def other_donor_totals(flagged: DataFrame, eu_shares: DataFrame, eu_flows: DataFrame, members: DataFrame,
-                       code_lists: DataFrame, span: DataFrame, pooled_fund_name: str) -> DataFrame:
+def other_donor_totals(money: DataFrame, eu_shares: DataFrame, eu_flows: DataFrame, members: DataFrame,
+                       code_lists: DataFrame, span: DataFrame) -> DataFrame:
     """Non-committee donors: reported new money plus imputed EU shares."""
-    ndd = (flagged.filter(F.coalesce(F.col("source_orgtype") == "NDD", F.lit(False))
-                          & _new_money_filter(pooled_fund_name, exclude_mirrors=False))
+    ndd = (money.filter(F.coalesce(F.col("source_orgtype") == "NDD", F.lit(False)))
            .groupBy(F.col("source_org_country").alias("donor"), "year")
            .agg((F.coalesce(F.sum("amount_usd_defl"), F.lit(0.0)) / F.lit(1_000_000.0)).alias("fts_ndd")))
     s = fixed_broadcast(span)

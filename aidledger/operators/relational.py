@@ -18,17 +18,12 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
     Used for dimensions that grow with the data (organisations, their
-    coding). The check reads at most ``max_rows + 1`` rows of the frame, kept
-    in memory so the broadcast does not compute it again. Above the bound the
-    frame is released and returned unhinted, so the join becomes a shuffle
-    join that adaptive execution can still split for skewed keys.
+    coding). The check reads at most ``max_rows + 1`` rows. Above the bound the
+    frame is returned unhinted, so the join becomes a shuffle join that adaptive
+    execution can still split for skewed keys. Nothing is cached: a later job in
+    the same session sees the tables as they are then.
     """
-    df = df.persist()
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    df.unpersist()
-    return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 SMALL_TABLE_PARTITIONS = 4
@@ -45,7 +40,7 @@ def keep_small(df: DataFrame) -> DataFrame:
     """
     # A few partitions are plenty for these tables and keep a cluster's large
     # shuffle-partition setting from writing thousands of tiny files.
-    return df.coalesce(SMALL_TABLE_PARTITIONS).checkpoint(eager=True)
+    return df.repartition(SMALL_TABLE_PARTITIONS).checkpoint(eager=True)
 
 
 def fixed_broadcast(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aidledger.operators import reconcile as rc
 from aidledger.operators.relational import keep_small
@@ -34,13 +35,17 @@ class TotalsBuild:
     def flagged(self) -> DataFrame:
         return rc.flag_eligibility(self.restated, self.eligible)
 
+    @cached_property
+    def money(self) -> DataFrame:
+        return keep_small(rc.new_money(self.flagged, self.pooled_name))
+
     @cached_property
     def reported(self) -> DataFrame:
-        return keep_small(rc.reported_donor_flows(self.flagged, self.pooled_name))
+        return rc.reported_donor_flows(self.money)
 
     @cached_property
     def eu_flows(self) -> DataFrame:
-        return keep_small(rc.reported_eu_flows(self.flagged, self.pooled_name))
+        return rc.reported_eu_flows(self.money)
 
     @cached_property
     def eu_alloc(self) -> DataFrame:
@@ -69,8 +74,8 @@ class TotalsBuild:
 
     @cached_property
     def others(self) -> DataFrame:
-        return rc.other_donor_totals(self.flagged, self.donors.eu_shares, self.eu_flows, self.members,
-                                     self.ctx.t.code_lists, self.span, self.pooled_name)
+        return rc.other_donor_totals(self.money, self.donors.eu_shares, self.eu_flows, self.members,
+                                     self.ctx.t.code_lists, self.span)
 
     @cached_property
     def government(self) -> DataFrame:
@@ -124,5 +129,12 @@ def government_assistance(ctx: Context) -> DataFrame:
     return totals_build(ctx).government
 
 
+def government_components(ctx: Context) -> DataFrame:
+    """The parts behind each government's figure; donors outside the committee only have a total."""
+    build = totals_build(ctx)
+    return (build.members.unionByName(build.others, allowMissingColumns=True)
+            .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("donor")))
+
+
 def annual_assistance(ctx: Context) -> DataFrame:
     return rc.annual_assistance(totals_build(ctx).government)

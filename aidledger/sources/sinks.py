@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,15 +35,27 @@ def write_year_partitions(df: DataFrame, root: str, year_col: str = "year") -> N
      .partitionBy(year_col).parquet(root))
 
 
+def read_if_there(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame | None:
+    """The Parquet files under ``paths``, or None where there are none yet.
+
+    Any other failure to read them is raised: a store that can't be read is not an empty one.
+    """
+    reader = spark.read.option("mergeSchema", True)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stored_years(spark: SparkSession, root: str, year_col: str = "year") -> DataFrame:
     """Distinct years stored under ``root`` (empty when the store does not exist yet).
 
     Only the partition column is selected, so no data pages are read.
     """
-    try:
-        return spark.read.parquet(root).select(year_col).distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], f"{year_col} int")
+    store = read_if_there(spark, root)
+    return spark.createDataFrame([], f"{year_col} int") if store is None else store.select(year_col).distinct()
 
 
 def read_year_partitions(spark: SparkSession, root: str, years: Iterable[int], year_col: str = "year",
@@ -57,25 +69,13 @@ def read_year_partitions(spark: SparkSession, root: str, years: Iterable[int], y
     ys = sorted({int(y) for y in years})
     base = root.rstrip("/")
     glob = f"{base}/{year_col}={{{','.join(str(y) for y in ys)}}}"
-    reader = spark.read.option("basePath", base).option("mergeSchema", True)
-    if ys:
-        try:
-            return reader.parquet(glob)
-        except AnalysisException:
-            pass
+    found = read_if_there(spark, glob, base=base) if ys else None
+    if found is not None:
+        return found
     if schema is not None:
         return spark.createDataFrame([], schema)
-    if _exists(spark, base):
-        return reader.parquet(base).limit(0)
-    return spark.createDataFrame([], f"{year_col} int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    everything = read_if_there(spark, base, base=base)
+    return spark.createDataFrame([], f"{year_col} int") if everything is None else everything.limit(0)
 
 
 def refresh_partitions(incoming: DataFrame, root: str, years: Sequence[int],
@@ -93,7 +93,13 @@ def refresh_partitions(incoming: DataFrame, root: str, years: Sequence[int],
     present = {r[0] for r in stored_years(spark, root, year_col).collect()}
     chosen = [y for y in requested if y not in present or y in forced]
     if chosen:
-        write_year_partitions(incoming.filter(F.col(year_col).isin(chosen)), root, year_col)
+        counts = Observation()
+        rows = incoming.filter(F.col(year_col).isin(chosen))
+        write_year_partitions(rows.observe(counts, *[F.count_if(F.col(year_col) == y).alias(str(y)) for y in chosen]),
+                              root, year_col)
+        # A chosen year without rows has no partition to replace its old one, so it gets an empty one.
+        for year in (y for y in chosen if y in present and not counts.get[str(y)]):
+            incoming.limit(0).drop(year_col).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{year_col}={year}")
     plan = spark.createDataFrame([(y, y in chosen) for y in requested], f"{year_col} int, written boolean")
     counts = (read_year_partitions(spark, root, requested, year_col)
               .groupBy(year_col).agg(F.count(F.lit(1)).alias("rows")))

@@ -24,12 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aidledger.sources.sinks import write_year_partitions
+from aidledger.sources.sinks import read_if_there, write_year_partitions
 
 ID_BUCKETS = 64
 
@@ -38,13 +37,6 @@ def _bucket(col: str = "id", buckets: int = ID_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_store: str, ledger: str,
                  curate: Callable[[DataFrame], DataFrame], raw_columns: list[str],
                  buckets: int = ID_BUCKETS) -> None:
@@ -67,7 +59,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_store
     in_touched = F.col("id_bucket").isin(touched_buckets)
     raw = spark.read.parquet(raw_store).filter(in_touched).join(ids, "id", "left_semi").select(*raw_columns)
     fresh = curate(raw).checkpoint(eager=True)
-    index = _read_or_none(spark, index_store)
+    index = read_if_there(spark, index_store)
     old_index = index.filter(in_touched) if index is not None else None
     new_years = fresh.select("year")
     if old_index is not None:
@@ -84,7 +76,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, raw_store
 
     if years:
         content = fresh.filter(F.col("year").isin(years))
-        old = _read_or_none(spark, ledger)
+        old = read_if_there(spark, ledger)
         if old is not None:
             kept = old.filter(F.col("year").isin(years)).join(ids, "id", "left_anti")
             content = kept.unionByName(content.select(*kept.columns))

@@ -48,15 +48,16 @@ def test_core_funding_and_recipient_total(spark):
     assert total["R"] == pytest.approx(150.0)
 
 
-@pytest.mark.parametrize("f,expected", [(130.0, (130.0, 0.0, "FTS only")),
-                                        (120.0, (120.0, 20.0, "FTS bilat + DAC imputed")),
-                                        (100.0, (100.0, 20.0, "DAC only"))])
-def test_reconcile_outcomes(spark, f, expected):
+@pytest.mark.parametrize("f,m,expected", [(130.0, 20.0, (130.0, 0.0, "FTS only")),
+                                          (120.0, 20.0, (120.0, 20.0, "FTS bilat + DAC imputed")),
+                                          (100.0, 20.0, (100.0, 20.0, "DAC only")),
+                                          (90.0, -20.0, (90.0, 0.0, "FTS only"))])
+def test_reconcile_outcomes(spark, f, m, expected):
     span = spark.createDataFrame([(2000, 2022)], "d_first int, d_last int")
     reported = spark.createDataFrame([("D", 2022, f, 0.0)], "donor string, year int, fts_oda_ha double, "
                                                              "fts_nonoda_ha double")
     eu_alloc = spark.createDataFrame([], "donor string, year int, fts_oda_imeu double, fts_nonoda_imeu double")
-    assistance = spark.createDataFrame([("D", 2022, 100.0, 20.0, 1.0, 121.0)],
+    assistance = spark.createDataFrame([("D", 2022, 100.0, m, 1.0, 101.0 + m)],
                                        "donor string, year int, total_bilat double, total_imha double, "
                                        "eu_imha double, total_iha double")
     code_lists = spark.createDataFrame([("donor", "1", "20001", "D")],

@@ -61,3 +61,11 @@ def test_observed_base_year_deflator_is_one(spark):
     panel = jobs.build_deflators(spark, f"{root}/sf0.01")
     base = panel.filter("year = 2021 and source in ('WEO', 'OECD') and gdp_defl is not null").collect()
     assert base and all(r.gdp_defl == pytest.approx(1.0) for r in base)
+
+
+def test_one_official_deflator_per_donor_and_year(spark):
+    rows = [("DEFLATORS", "D", 2021, 100.0, 2021), ("DEFLATORS", "D", 2021, 100.0, 2021), ("DEFLATORS", "D", 2020, 90.0, 2021)]
+    cube = spark.createDataFrame(rows, "cube string, donor string, year int, value double, price_base_year int")
+    release = spark.createDataFrame([("DDD", "D")], "iso string, country string")
+    got = pr.official_deflators(cube, release, 2021).collect()
+    assert sorted((r.year, r.iso, r.gdp_defl) for r in got) == [(2020, "DDD", 0.9), (2021, "DDD", 1.0)]

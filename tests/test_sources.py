@@ -7,6 +7,7 @@ import json
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from aidledger.operators import flows as fl
@@ -238,3 +239,18 @@ def test_read_of_absent_years_is_empty(spark, scratch):
     empty = read_year_partitions(spark, store, [2030])
     assert empty.count() == 0 and "v" in empty.columns
     assert read_year_partitions(spark, store, []).count() == 0
+
+
+def test_forced_year_without_rows_ends_up_empty(spark, scratch):
+    store = f"{scratch}/store"
+    refresh_partitions(spark.createDataFrame([(2019, 1), (2020, 2)], "year int, v int"), store, [2019, 2020]).collect()
+    report = refresh_partitions(spark.createDataFrame([(2019, 5)], "year int, v int"), store, [2019, 2020], [2020]).collect()
+    assert {r.year: (r.written, r.rows) for r in report} == {2019: (False, 1), 2020: (True, 0)}
+
+
+def test_unreadable_store_stops_a_refresh(spark, scratch):
+    os.makedirs(f"{scratch}/store/year=2019")
+    with open(f"{scratch}/store/year=2019/part-0.parquet", "w") as out:
+        out.write("deliberately not a Parquet file")
+    with pytest.raises(Exception, match="parquet"):
+        refresh_partitions(spark.createDataFrame([(2019, 1)], "year int, v int"), f"{scratch}/store", [2019]).collect()
