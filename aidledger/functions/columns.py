@@ -103,12 +103,15 @@ def nullify_tokens(df, tokens=("NULL", "n/a", "--"), columns=None):
     return df.withColumns({c: F.when(~F.col(c).isin(list(tokens)), F.col(c)) for c in names})
 
 
-def flatten_details(df, column: str = "report_details", prefix: str | None = None, sep: str = "; "):
+def flatten_details(df, column: str = "report_details", prefix: str | None = None, sep: str = "; ",
+                    keep_places: bool = False):
     """Each field of an array of records becomes a column of ``sep``-joined values.
 
     ``report_details`` gives ``report_details_organization``,
     ``report_details_reporter_type`` and so on; the array column is dropped.
-    An empty array gives ``""``, a null array null.
+    An empty array gives ``""``, a null array null. With ``keep_places`` a missing field
+    counts as empty text instead of being left out, so that the n-th values of all columns
+    belong together, and a null array gives ``""``.
     """
     from pyspark.sql.types import ArrayType, StructType
 
@@ -116,9 +119,10 @@ def flatten_details(df, column: str = "report_details", prefix: str | None = Non
     if not (isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType)):
         raise ValueError(f"{column} is not an array of records")
     prefix = f"{column}_" if prefix is None else prefix
-    def field_of(name: str):
-        return lambda x: x.getField(name).cast("string")
 
-    fields = {f"{prefix}{f.name}": F.array_join(F.transform(F.col(column), field_of(f.name)), sep)
-              for f in dtype.elementType.fields}
+    def joined(name: str) -> Column:
+        values = F.transform(F.col(column), lambda x: x.getField(name).cast("string"))
+        return F.coalesce(F.array_join(values, sep, ""), F.lit("")) if keep_places else F.array_join(values, sep)
+
+    fields = {f"{prefix}{f.name}": joined(f.name) for f in dtype.elementType.fields}
     return df.withColumns(fields).drop(column)

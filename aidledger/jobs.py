@@ -2,8 +2,9 @@
 
 ``root`` is the folder holding the landed input tables
 (``<root>/<table>.parquet``). Each function reads what it needs with the
-declared schemas and returns the result DataFrame without running it, so the
-caller chooses the sink (``.write``, ``.toPandas()``, a ``noop`` benchmark).
+declared schemas and returns the result DataFrame, so the caller chooses the
+sink (``.write``, ``.toPandas()``, a ``noop`` benchmark). Small tables that a job
+reuses are computed and checkpointed at once, everything else when the result is used.
 Jobs that keep a store (the yearly ledger, activity records, the stream-fed
 ledger) put it in a fresh folder under the session's ``spark.checkpoint.dir``
 unless a folder is given.
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from aidledger.params import Params
-from aidledger.plans import aid, context_tables, ledger, panels, stores, totals
+from aidledger.plans import aid, comparisons, context_tables, ledger, panels, stores, totals
 from aidledger.plans.context import Context
 from aidledger.streaming.ledger import as_stream_source
 
@@ -104,6 +105,16 @@ population_by_area = _job(context_tables.population_by_area)
 risk_scores_by_year = _job(context_tables.risk_scores_by_year)
 extract_page_links = _job(stores.extract_page_links)
 
+# Comparisons between tables
+exchange_rate_gaps = _job(comparisons.exchange_rate_gaps)
+ledger_by_donor_year = _job(comparisons.ledger_by_donor_year)
+match_donor_names = _job(comparisons.match_donor_names)
+plan_funding_per_person = _job(comparisons.plan_funding_per_person)
+recipient_profile = _job(comparisons.recipient_profile)
+funding_revisions = _job(comparisons.funding_revisions)
+check_activity_totals = _job(comparisons.check_activity_totals)
+tabulate_aid_by_year = _job(comparisons.tabulate_aid_by_year)
+
 
 # Stores
 def refresh_flow_partitions(spark: SparkSession, root: str, params: Params = Params(),
@@ -120,6 +131,20 @@ def refresh_activity_records(spark: SparkSession, root: str, params: Params = Pa
     return stores.refresh_activity_records(Context(spark, root, params), store)
 
 
+def audit_flow_listings(spark: SparkSession, root: str, params: Params = Params(),
+                        store: str | None = None) -> DataFrame:
+    """Count flow records that fail a check, by listing year and finding, and set them aside."""
+    store = store or stores.scratch_folder(spark, "failing-listings")
+    return stores.audit_flow_listings(Context(spark, root, params), store)
+
+
+def land_flow_listings(spark: SparkSession, root: str, params: Params = Params(),
+                       store: str | None = None) -> DataFrame:
+    """Land flow records as CSV by listing year and read them back as one table."""
+    store = store or stores.scratch_folder(spark, "landed-listings")
+    return stores.land_flow_listings(Context(spark, root, params), store)
+
+
 def stream_flow_updates(spark: SparkSession, root: str, params: Params = Params(),
                         work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream-fed ledger over the flow records under ``root`` and return the ledger."""

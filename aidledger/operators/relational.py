@@ -119,13 +119,14 @@ def carry_forward(df: DataFrame, year_col: str, from_year: Column | int, to_year
 
 
 def pivot_years(df: DataFrame, dims: Sequence[str], years: Sequence[int], value: str = "value",
-                year_col: str = "year", fill: float | None = 0.0) -> DataFrame:
-    """Observations -> one row per series and one column per listed year.
+                year_col: str = "year", fill: float | None = 0.0, prefix: str = "") -> DataFrame:
+    """Observations -> one row per series and one column per listed year, named ``prefix`` and year.
 
-    The year list is passed in, so Spark plans the pivot without a pass to
-    find the distinct years; absent cells get ``fill``.
+    Several values of one cell are added, absent cells get ``fill``. All columns come from
+    one aggregation, without a pass to find the distinct years.
     """
-    wide = df.groupBy(*dims).pivot(year_col, list(years)).agg(F.max(value))
-    if fill is not None:
-        wide = wide.fillna(fill, subset=[str(y) for y in years])
-    return wide
+    def cell(year: int) -> Column:
+        total = F.sum(F.when(F.col(year_col) == year, F.col(value)))
+        return (total if fill is None else F.coalesce(total, F.lit(fill))).alias(f"{prefix}{year}")
+
+    return df.groupBy(*dims).agg(*[cell(y) for y in years])

@@ -69,6 +69,13 @@ DEFAULT_DONOR_NAME_FIXES: dict[str, str] = {
     "Slovakia": "Slovak Republic",
 }
 
+# Donor names of the flow registry whose official name the country crosswalk doesn't give.
+DEFAULT_DONOR_RENAMES: dict[str, str] = {
+    "Slovakia": "Slovak Republic",
+    "Korea, Republic of": "Korea",
+    "European Commission": "EU Institutions",
+}
+
 # OECD exchange-rate keys that are not country names of the crosswalk.
 DEFAULT_RATE_KEY_OVERRIDES: dict[str, str] = {
     "Euro area (19 countries)": "EUI",
@@ -116,6 +123,10 @@ class Params:
     government_iso_overrides: dict[str, str] = field(
         default_factory=lambda: dict(DEFAULT_GOVERNMENT_ISO_OVERRIDES))
     recipient_years: tuple[int, ...] = tuple(range(2000, 2023))
+    aid_table_years: tuple[int, ...] = tuple(range(2000, 2023))
+    donor_renames: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_DONOR_RENAMES))
+    # Funding reports are compared with what was known at this time.
+    revised_since: dt.datetime = dt.datetime(2023, 1, 1)
     risk_indicator: str = "INFORM"
     risk_workflow_patterns: tuple[str, ...] = ("INFORM Risk", "INFORM GRI")
     # A dimension with at most this many rows is broadcast to the fact side;

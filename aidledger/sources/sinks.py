@@ -29,6 +29,22 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, single_f
     writer.csv(path)
 
 
+# Every text comes back as it was written: quotes are doubled, so backslashes are plain characters,
+# and line breaks may stand inside quotes.
+EXACT_CSV = {"quoteAll": True, "escape": '"', "multiLine": True, "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+ROWS_PER_CSV = 500_000  # such files can't be split, so they are kept small
+
+
+def write_yearly_csv(df: DataFrame, path: str, year_col: str, order: str) -> None:
+    """One folder of CSV files per year, read back exactly with the options ``EXACT_CSV``.
+
+    Rows are dealt by ranges of year and ``order``: a year with most of the rows is written by many tasks.
+    """
+    (df.repartitionByRange(year_col, order).write.mode("errorifexists").options(**EXACT_CSV).option("header", True)
+     .option("maxRecordsPerFile", ROWS_PER_CSV).partitionBy(year_col).csv(path))
+
+
 def write_year_partitions(df: DataFrame, root: str, year_col: str = "year") -> None:
     """Write one Parquet partition per year, replacing only the years present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -46,19 +46,19 @@ class Tables:
 
 def read_landed_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", encoding: str = "UTF-8",
                     null_tokens: tuple[str, ...] = ("NULL", "n/a", "--"),
-                    blank_text: tuple[str, ...] = ()) -> DataFrame:
+                    blank_text: tuple[str, ...] = (), **options) -> DataFrame:
     """Delimited text with a header, read with a declared schema.
 
     Placeholder text becomes null; the columns in ``blank_text`` (ledger text
     and id columns, where an empty field means "none") read missing as ``""``
-    rather than null. Multi-file reads align by position, so every file under
+    rather than null. ``options`` go to Spark's CSV reader. Multi-file reads align by position, so every file under
     ``path`` must share one header layout; read layouts separately and union
     them by name otherwise.
     """
     from aidledger.functions.columns import nullify_tokens
 
     df = (spark.read.schema(schema).option("header", True).option("sep", sep).option("encoding", encoding)
-          .option("multiLine", encoding.upper().startswith("UTF-16")).csv(path))
+          .option("multiLine", encoding.upper().startswith("UTF-16")).options(**options).csv(path))
     df = nullify_tokens(df, null_tokens)
     if blank_text:
         df = df.fillna("", subset=list(blank_text))

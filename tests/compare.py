@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = ("flow_records", "organisations", "org_coding", "countries", "code_lists", "macro_releases",
           "oecd_cube", "exchange_rates", "pooled_fund", "plan_documents", "population_areas", "risk_scores",
-          "pages")
+          "pages", "activity_records")
 
 
 def duck(sql: str, root: str) -> pd.DataFrame:
