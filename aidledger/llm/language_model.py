@@ -2,13 +2,14 @@
 
 The probability of a word is that of its class, given everything before it in the document,
 times the word's share of its class. The recurrent network predicts classes; the shares come
-from counts over all training documents, so what is gathered grows with the corpus. Frequent
-words are classes of their own; others are classed by their ending.
+from counts. Both learn from all training documents. Frequent words are classes of their own;
+others are classed by their ending.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import copy
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ HIDDEN = 24
 WINDOW = 16
 STREAMS = 64
 EPOCHS = 3
-TRAINING_DOCUMENTS = 1200
+PART_TOKENS = 1_000_000
+_SUMS = 32
 _SLICE = 16 << 20
 _END = np.uint64(0)
 
@@ -73,55 +75,63 @@ class Network:
         scores -= top[:, None]
         return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
 
-    def fit(self, stream: np.ndarray, epochs: int = EPOCHS, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time over parallel parts of one stream of classes.
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.enter, self.again, self.leave, self.bias]
+
+    def fit(self, stream: np.ndarray, done: float = 0, share: float = 1, rate: float = 0.01) -> None:
+        """Truncated backpropagation through time, once over parallel parts of one stream of classes.
 
         The state goes on from window to window and starts anew after an end mark (class 0).
+        ``done`` is the share of the whole training that went before, ``share`` that of this pass;
+        the steps get smaller towards the end of the training.
         """
         streams = max(1, min(STREAMS, len(stream) // (2 * WINDOW)))
-        length = (len(stream) - 1) // streams
+        length = -(-(len(stream) - 1) // streams)
+        stream = np.append(stream, stream[1:1 + streams * length + 1 - len(stream)])
         inputs, targets = (stream[i:i + streams * length].reshape(streams, length).T for i in (0, 1))
-        self.bias[:] = np.log((np.bincount(stream, minlength=len(self.bias)) + 0.5) / (len(stream) + 1))
-        weights = [self.enter, self.again, self.leave, self.bias]
-        moments, count, total = [[np.zeros_like(w), np.zeros_like(w)] for w in weights], 0, epochs * -(-length // WINDOW)
-        for _ in range(epochs):
-            state = np.zeros((streams, self.hidden), np.float32)
-            for start in range(0, length, WINDOW):
-                state, slopes = self._window(state, inputs[start:start + WINDOW], targets[start:start + WINDOW])
-                count += 1
-                pace = rate * (1 - count / (total + 1))
-                for weight, slope, (m, v) in zip(weights, slopes, moments, strict=True):
-                    m += 0.1 * (slope - m)
-                    v += 0.01 * (slope**2 - v)
-                    weight -= pace * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)
+        moments, count, total = [[np.zeros_like(w), np.zeros_like(w)] for w in self.weights], 0, -(-length // WINDOW)
+        state = np.zeros((streams, self.hidden), np.float32)
+        for start in range(0, length, WINDOW):
+            state, slopes = self._window(state, inputs[start:start + WINDOW], targets[start:start + WINDOW])
+            count += 1
+            pace = rate * (1 - done - share * count / (total + 1))
+            for weight, slope, (m, v) in zip(self.weights, slopes, moments, strict=True):
+                m += 0.1 * (slope - m)
+                v += 0.01 * (slope**2 - v)
+                weight -= pace * (m / (1 - 0.9**count)) / (np.sqrt(v / (1 - 0.99**count)) + 1e-6)
 
     def _window(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The state after a window, and the derivatives of the mean loss in it."""
         n, passed = self.hidden, []
         for classes in inputs:
-            state = np.where(classes[:, None] == 0, 0, state).astype(np.float32)
+            state = state * (classes != 0)[:, None].astype(state.dtype)
             after, gates, fresh, back = self.step(state, classes)
-            passed.append((state, gates, fresh, back, after))
+            passed.append((state, gates, fresh, back[:, 2 * n:], after))
             state = after
-        after = np.concatenate([p[-1] for p in passed])
-        error = after @ self.leave + self.bias
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), targets.ravel()] -= 1
-        error /= len(error)
-        pulls = (error @ self.leave.T).reshape(len(inputs), -1, n)
-        enter, again, pull = np.zeros_like(self.enter), np.zeros_like(self.again), 0
-        for classes, (before, gates, fresh, back, _), own in zip(inputs[::-1], passed[::-1], pulls[::-1], strict=True):
-            pull = pull + own
-            keep, reset = gates[:, :n], gates[:, n:]
-            d_fresh = pull * (1 - keep) * (1 - fresh**2)
-            d_keep = pull * (before - fresh) * keep * (1 - keep)
-            d_reset = d_fresh * back[:, 2 * n:] * reset * (1 - reset)
-            np.add.at(enter, classes, np.concatenate([d_keep, d_reset, d_fresh], axis=1))
-            into = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
-            again += before.T @ into
-            pull = np.where(classes[:, None] == 0, 0, pull * keep + into @ self.again.T)
-        return state, [enter, again, after.T @ error, error.sum(axis=0)]
+        before, gates, fresh, back, after = map(np.stack, zip(*passed, strict=True))
+        after = after.reshape(-1, n)
+        error = after @ self.leave
+        error += self.bias
+        error -= error.max(axis=1, keepdims=True)
+        np.exp(error, out=error)
+        error /= error.sum(axis=1, keepdims=True) * len(error)
+        error[np.arange(len(error)), targets.ravel()] -= 1 / len(error)
+        pulls = (error @ self.leave.T).reshape(fresh.shape)
+        keep, reset = gates[..., :n], gates[..., n:]
+        by_fresh = (1 - keep) * (1 - fresh**2)
+        by_gates = np.concatenate([(before - fresh) * keep * (1 - keep), by_fresh * back * reset * (1 - reset)], axis=2)
+        slopes = np.concatenate([by_gates, by_fresh * reset], axis=2).reshape(*fresh.shape[:2], 3, n)
+        goes_on = (inputs != 0)[..., None].astype(fresh.dtype)
+        keep, again, pull = keep * goes_on, self.again.T, np.zeros_like(state)
+        for i in range(len(inputs) - 1, -1, -1):
+            pulls[i] += pull
+            slopes[i] *= pulls[i][:, None]
+            pull = pulls[i] * keep[i] + (slopes[i].reshape(-1, 3 * n) @ again) * goes_on[i]
+        into = slopes.reshape(-1, 3 * n)
+        entered = np.concatenate([into[:, :2 * n], (pulls * by_fresh).reshape(-1, n)], axis=1)
+        chosen = (inputs.ravel() == np.arange(len(self.enter))[:, None]).astype(fresh.dtype)
+        return state, [chosen @ entered, before.reshape(-1, n).T @ into, after.T @ error, error.sum(axis=0)]
 
     def likelihoods(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Natural log-likelihood of each text's classes; all texts of a slice advance together.
@@ -167,6 +177,7 @@ class LanguageModel:
         order = np.argsort(words)
         self.words, self.counts, self.own = words[order], counts[order], own[order]
         self.network = Network(ENDINGS + OWN_CLASS)
+        self.network.bias[:] = np.log(self.share / self.share.sum())
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class of each word and its count; the count is -1 for words that aren't frequent."""
@@ -176,11 +187,6 @@ class LanguageModel:
         known = self.words[at] == hashes
         return np.where(known & (self.own[at] >= 0), self.own[at], endings), np.where(known, self.counts[at], -1)
 
-    def fit(self, texts: list[str]) -> None:
-        stream, _, hashes, endings = coded_words(pa.array(texts, pa.string()))
-        if len(stream) > 2 * WINDOW:
-            self.network.fit(np.append(0, self.look_up(hashes, endings)[0][stream]))
-
 
 def count_words(documents: DataFrame) -> DataFrame:
     """Words of all documents with their ending class: ``word`` (hash), ``ending`` and ``n``."""
@@ -197,8 +203,57 @@ def count_words(documents: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
 
 
-def fit_language_model(training: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Counts over all of ``training``; the network learns from at most ``documents`` of its texts, chosen by hash."""
+def fit_network(training: DataFrame, model: LanguageModel, part_tokens: int = PART_TOKENS) -> None:
+    """Train the model's network on every text of ``training``, in parts of about ``part_tokens`` words.
+
+    In each round all parts start from the same weights and go once through their own texts; the
+    next round starts from the mean of their weights, each part counting by its words.
+    """
+    parts = 1 + model.tokens // part_tokens
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, limit=_SLICE):
+            stream, starts, hashes, endings = coded_words(batch.column("text"))
+            classes = model.look_up(hashes, endings)[0].astype(np.uint8)[stream]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array([classes[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:], strict=True)],
+                                               pa.binary())], names=["key", "classes"])
+
+    coded = stored(training.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+                   .mapInArrow(encode, "key long, classes binary"))
+    part = F.pmod("key", F.lit(parts)).alias("part")
+
+    def train(done: int) -> Callable[[pa.Table], pa.Table]:
+        start = copy.deepcopy(model.network)
+
+        def run(rows: pa.Table) -> pa.Table:
+            texts = rows.sort_by([("key", "ascending"), ("classes", "ascending")]).column("classes").to_pylist()
+            stream, network = np.frombuffer(b"\0" + b"".join(texts), np.uint8), copy.deepcopy(start)
+            network.fit(stream, done / EPOCHS, 1 / EPOCHS)
+            sums = np.concatenate([w.ravel() for w in network.weights]).astype("<f8") * len(stream)
+            return pa.table({"part": rows.column("part")[:1], "n": [len(stream)], "sums": [sums.tobytes()]})
+
+        return run
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("part")
+        sums = sum(np.frombuffer(s.as_py(), "<f8") for s in rows.column("sums"))
+        return pa.table({"part": rows.column("part")[:1], "n": [pc.sum(rows.column("n")).as_py()], "sums": [sums.tobytes()]})
+
+    for done in range(EPOCHS):
+        schema = "part long, n long, sums binary"
+        found = (coded.select(part, "key", "classes").groupBy("part").applyInArrow(train(done), schema)
+                 .groupBy(F.pmod("part", F.lit(_SUMS))).applyInArrow(add_up, schema).collect())
+        if found:
+            found.sort(key=lambda r: r.part)
+            mean, at = sum(np.frombuffer(r.sums, "<f8") for r in found) / sum(r.n for r in found), 0
+            for weight in model.network.weights:
+                weight[...] = mean[at:at + weight.size].reshape(weight.shape)
+                at += weight.size
+
+
+def fit_language_model(training: DataFrame) -> LanguageModel:
+    """Word counts and the network, both from every text of ``training``."""
     counted = stored(count_words(training))
     totals = np.zeros(ENDINGS, np.int64)
     tokens = vocabulary = 0
@@ -207,9 +262,7 @@ def fit_language_model(training: DataFrame, documents: int = TRAINING_DOCUMENTS)
     top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
     model = LanguageModel(top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64),
                           top.ending.to_numpy(np.int64), totals, tokens, vocabulary)
-    chosen = training.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    texts = training.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    model.fit([r.text or "" for r in texts.orderBy(F.xxhash64("doc_id"), "text").collect()])
+    fit_network(training, model)
     return model
 
 

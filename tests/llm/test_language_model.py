@@ -59,3 +59,14 @@ def test_counts_and_gain(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     empty = table.limit(0)
     assert score_texts(empty, fit_language_model(empty)).agg(F.count("*")).first()[0] == 0
+
+
+def test_learns_from_every_text(spark):
+    """Only a few texts, the last ones by hash, say the words in a fixed order."""
+    ids = [r.id for r in spark.range(1500).orderBy(F.xxhash64("id"), "id").collect()]
+    chance, names = np.random.default_rng(2), "red green blue white".split()
+    rows = [(i, " ".join(chance.choice(names, 10)), False) for i in ids[:1300]]
+    rows += [(i, " ".join(names * 75), False) for i in ids[1300:]] + [(2000, " ".join(names * 75), True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = score_texts(table, fit_language_model(table.filter("not held_out"))).filter("held_out").first()
+    assert found.score > found.base_score / 2
