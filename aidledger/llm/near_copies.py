@@ -315,10 +315,14 @@ def near_copies(spark, root: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
-    """The documents without near copies: of each class, the one with the smallest ``doc_id`` stays.
+    """The documents without near copies: of each class one row stays, one with the smallest ``doc_id``.
 
-    Of repeated rows with that ``doc_id`` one stays, too.
+    Rows are told apart by themselves, not by ``doc_id``, which may be null or repeated. A row
+    that is in no class with others always stays.
     """
-    classes = near_copy_classes(documents, **options)
-    kept = classes.filter("doc_id = component_id or doc_id is null").select("doc_id").distinct()
-    return documents.join(kept, documents.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates(["doc_id"])
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    classes = near_copy_classes(rows.select(F.col("row").alias("doc_id"), "document.text"), **options)
+    order = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")
+    kept = (rows.join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row"))
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -60,3 +60,11 @@ def test_odd_rows(spark, odd_documents):
     assert kept.columns == odd_documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6, 8]
     assert near_copy_classes(odd_documents.limit(0)).count() == 0
+
+
+def test_keeps_different_texts_with_null_or_repeated_ids(spark):
+    texts = [(None, prose(1, 40)), (None, prose(2, 40)), (None, None), (None, ""), (7, prose(3, 40)), (7, prose(4, 40)),
+             (9, prose(5, 40))]
+    copies = [(None, prose(5, 40)), (8, prose(4, 40)), (7, prose(4, 40))]
+    kept = keep_one_of_each(spark.createDataFrame(texts + copies, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, texts))
