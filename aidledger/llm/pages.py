@@ -41,12 +41,18 @@ NOISE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcr
 
 
 def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page in order: the path of block elements (``tag.name``) and the text.
+    """The text blocks of a page in order: the path of block elements (``tag.name``) and the text."""
+    return ((path, words) for path, _, words in numbered_blocks(page))
+
+
+def numbered_blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """Like ``page_blocks``, with a number for each element of the path that tells it from others of its name.
 
     Character references are decoded and white space becomes single spaces. Elements that are
     left open end where their parent does, paragraphs and list items also where the next begins.
     """
     stack: list[str] = []
+    numbers: list[int] = []
     text: list[str] = []
     at, raw = 0, ""
     for token in _TOKEN.finditer(page):
@@ -65,7 +71,7 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             continue
         words = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if words:
-            yield tuple(stack), words
+            yield tuple(stack), tuple(numbers), words
         text = []
         if tag in RAW and not closing:
             raw = tag if not attributes.endswith("/") else ""
@@ -73,25 +79,52 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if any(s.partition(".")[0] == tag for s in stack):
                 while stack.pop().partition(".")[0] != tag:
                     pass
+                del numbers[len(stack):]
         elif tag not in VOID:
             if stack and tag in ("p", "li", "td", "tr", "dt", "dd", "option") and stack[-1].partition(".")[0] == tag or (
                     stack and stack[-1] == "p"):
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
             stack.append(".".join([tag, *sorted(set(names))]))
+            numbers[len(stack) - 1:] = [token.start()]
     if not raw:
         words = _SPACE.sub(" ", html.unescape("".join([*text, page[at:]]))).strip()
         if words:
-            yield tuple(stack), words
+            yield tuple(stack), tuple(numbers), words
+
+
+def _says_noise(element: str) -> bool:
+    return not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", element.partition(".")[2]))
+
 
+def holders(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> set[int]:
+    """Numbers of the elements that hold most of a page's article, whatever their names say.
 
-def named_noise(path: tuple[str, ...]) -> bool:
-    """Whether an element on the path is no content by its tag or by a word of its names."""
+    The article is the text inside article elements, else inside the main element, else all text.
+    """
+    texts: dict[str, Counter] = {"article": Counter(), "main": Counter(), "": Counter()}
+    for path, numbers, words in blocks:
+        tags = [e.partition(".")[0] for e in path]
+        if NOISE.isdisjoint(tags):
+            for kind, sizes in texts.items():
+                if not kind or kind in tags and not _says_noise(path[tags.index(kind)]):
+                    sizes.update(dict.fromkeys((-1, *numbers), len(words)))
+    sizes = next((s for s in texts.values() if s), Counter())
+    return {number for number, size in sizes.items() if 2 * size > sizes[-1]}
+
+
+def named_noise(path: tuple[str, ...], numbers: tuple[int, ...], holding: set[int]) -> bool:
+    """Whether an element on the path is no content by its tag or by a word of its names.
+
+    Names don't count on the whole page (html and body) and on elements in ``holding``.
+    """
     inside = False
-    for element in path:
-        tag, _, names = element.partition(".")
-        if tag in NOISE and not (inside and tag == "header") or not NOISE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)):
-            return tag not in ("html", "body") or tag in NOISE
+    for element, number in zip(path, numbers, strict=True):
+        tag = element.partition(".")[0]
+        if tag in NOISE and not (inside and tag == "header"):
+            return True
+        if tag not in ("html", "body") and number not in holding and _says_noise(element):
+            return True
         inside = inside or tag in MAIN
     return False
 
@@ -140,7 +173,7 @@ def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
 
     A branch goes if its importance is below ``least_importance``, judged only where at least
     ``least_pages`` pages have it and outside elements that declare the main content, or if its
-    names say what it is. Null or empty pages, and pages without content, give an empty text;
+    names say what it is and it doesn't hold most of the article. Null or empty pages, and pages without content, give an empty text;
     pages without a host form a site of their own; repeated rows and other columns don't matter.
     """
     tree = stored(style_tree(pages).filter((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
@@ -151,9 +184,11 @@ def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
             out = []
             for page, dull in zip(htmls, dulls, strict=True):
                 dull, kept = set(dull.as_py() or ()), []
-                for path, words in page_blocks(page.as_py() or ""):
+                blocks = list(numbered_blocks(page.as_py() or ""))
+                holding = holders(blocks)
+                for path, numbers, words in blocks:
                     declared = any(e.partition(".")[0] in MAIN for e in path)
-                    if not named_noise(path) and (declared or "/".join(path) not in dull):
+                    if not named_noise(path, numbers, holding) and (declared or "/".join(path) not in dull):
                         kept.append(words)
                 out.append("\n".join(kept))
             yield pa.array(out, pa.string())

@@ -31,5 +31,15 @@ def test_what_a_site_repeats_goes(spark):
     assert extract_text(table.limit(0)).count() == 0
 
 
+def test_names_of_wrappers_and_body(spark):
+    pages = ["<body class='has-sidebar'><nav>Menu</nav><div class='menu'>Menu</div>{}<div class=ad>Buy</div></body>".format(part)
+             for part in ("<div class='layout has-sidebar'><article><p>{0}</article></div><div class=related><article>More</article></div>",
+                          "<div class='no-sidebar'><main><p>{0}</main></div>", "<div id='no-sidebar'><p>{0}</div>",
+                          "<article class='with-comments'><div class='no-share'><p>{0}</div></article>")]
+    rows = [(i, f"//h{i}", page.format(prose(i, 20))) for i, page in enumerate(pages)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: prose(i, 20) for i in range(len(pages))}
+
+
 def test_unclosed_and_stray_tags():
     assert [t for _, t in page_blocks("a < b <p>x</div>y<ul><li>1<li>2</ul>z<script>never")] == ["a < b", "x", "y", "1", "2", "z"]
