@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,6 @@ from aidledger.llm.tables import read_corpus, stored
 from aidledger.llm.words import hash_strings, text_slices
 
 LEAST_IMPORTANCE = 0.35
-LEAST_PAGES = 12
 LAYOUT_SHARE = 0.2
 
 _TOKEN = re.compile(
@@ -137,60 +137,58 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """Importance of every branch of every host: ``host``, ``path``, ``pages`` and ``importance`` (0 to 1).
 
     Importance is the entropy of what the host's pages have at the branch, relative to the most
-    it could be: 1 if every page differs, 0 if all are the same. Texts count for most, the
-    layout of the branch (how many blocks it has there) for the rest.
+    it could be: near 1 if every page differs, near 0 if all are the same. Texts count for most,
+    the layout of the branch (how many blocks it has there) for the rest. Exact copies of a page
+    count once. One more page that differs from all others is assumed, so a few pages that
+    agree by chance don't make a branch unimportant.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            seen: Counter = Counter()
-            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            rows: list[tuple[str, str, str, int, int]] = []
+            keys = hash_strings(pc.fill_null(batch.column("html"), "")).view("i8").tolist()
+            seen = dict(zip(zip(batch.column("host").to_pylist(), keys, strict=True), batch.column("html"), strict=True))
+            for (host, key), page in seen.items():
                 branches: dict[str, list[str]] = {}
-                for path, text in page_blocks(page or ""):
+                for path, text in page_blocks(page.as_py() or ""):
                     branches.setdefault("/".join(path), []).append(text)
-                for path, texts in branches.items():
-                    seen[host, path, "text", "\n".join(texts)] += 1
-                    seen[host, path, "layout", str(len(texts))] += 1
-            if seen:
-                host, path, kind, value = zip(*seen, strict=True)
+                rows += [(host, path, "\n".join(texts), len(texts), key) for path, texts in branches.items()]
+            if rows:
+                host, path, text, layout, page = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(host), pa.array(path), pa.array(kind), pa.array(hash_strings(pa.array(value)).view("i8")),
-                     pa.array(list(seen.values()), pa.int64())], names=["host", "path", "kind", "value", "n"])
+                    [pa.array(host), pa.array(path), pa.array(hash_strings(pa.array(text)).view("i8")),
+                     pa.array(layout, pa.int64()), pa.array(page, pa.int64())], names=["host", "path", "text", "layout", "page"])
 
+    kinds = F.explode(F.create_map(F.lit("text"), "text", F.lit("layout"), "layout")).alias("kind", "value")
     counted = (pages.select(host_of(F.col("url")).alias("host"), "html")
-               .mapInArrow(count, "host string, path string, kind string, value long, n long")
-               .groupBy("host", "path", "kind", "value").agg(F.sum("n").alias("n")))
+               .mapInArrow(count, "host string, path string, text long, layout long, page long").distinct()
+               .select("host", "path", kinds).groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n")))
     total = F.sum("n")
-    entropy = F.when(total > 1, 1 - F.sum(F.col("n") * F.log("n")) / total / F.log(total)).otherwise(1.0)
+    entropy = 1 - F.sum(F.col("n") * F.log("n")) / (total + 1) / F.log(total + 1)
     share = F.when(F.col("kind") == "layout", LAYOUT_SHARE).otherwise(1 - LAYOUT_SHARE)
     return (counted.groupBy("host", "path", "kind").agg(total.alias("pages"), entropy.alias("entropy"))
             .groupBy("host", "path").agg(F.max("pages").alias("pages"), F.sum(F.col("entropy") * share).alias("importance")))
 
 
-def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE,
-                 least_pages: int = LEAST_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text``; blocks are joined by line breaks.
 
-    A branch goes if its importance is below ``least_importance``, judged only where at least
-    ``least_pages`` pages have it and outside elements that declare the main content, or if its
-    names say what it is and it doesn't hold most of the article. Null or empty pages, and pages without content, give an empty text;
-    pages without a host form a site of their own; repeated rows and other columns don't matter.
+    A branch goes if its importance is below ``least_importance``, inside the article too, or if
+    its names say what it is and it doesn't hold most of the article. Null or empty pages, and
+    pages without content, give an empty text; pages without a host form a site of their own;
+    repeated rows and other columns don't matter.
     """
-    tree = stored(style_tree(pages).filter((F.col("pages") >= least_pages) & (F.col("importance") < least_importance))
+    tree = stored(style_tree(pages).filter(F.col("importance") < least_importance)
                   .groupBy("host").agg(F.collect_set("path").alias("dull")))
 
     def text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, dulls in batches:
             out = []
             for page, dull in zip(htmls, dulls, strict=True):
-                dull, kept = set(dull.as_py() or ()), []
-                blocks = list(numbered_blocks(page.as_py() or ""))
+                blocks, dull = list(numbered_blocks(page.as_py() or "")), set(dull.as_py() or ())
                 holding = holders(blocks)
-                for path, numbers, words in blocks:
-                    declared = any(e.partition(".")[0] in MAIN for e in path)
-                    if not named_noise(path, numbers, holding) and (declared or "/".join(path) not in dull):
-                        kept.append(words)
-                out.append("\n".join(kept))
+                out.append("\n".join(words for path, numbers, words in blocks
+                                     if "/".join(path) not in dull and not named_noise(path, numbers, holding)))
             yield pa.array(out, pa.string())
 
     main_text = F.arrow_udf(text, "string")

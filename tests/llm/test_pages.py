@@ -31,6 +31,16 @@ def test_what_a_site_repeats_goes(spark):
     assert extract_text(table.limit(0)).count() == 0
 
 
+def test_repeated_notices_go_inside_articles_and_on_small_sites(spark):
+    page = "<article><div class=x>Read our guide</div><p>{0}</p></article><div class=y>Call us</div>"
+    rows = [(i, "//small/", page.format(prose(i, 9))) for i in range(6)]
+    rows += [(i, "//copies/", page.format(prose(100, 9))) for i in range(10, 40)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in got}
+    assert [texts[i] for i in range(6)] == [prose(i, 9) for i in range(6)]
+    assert {texts[i] for i in range(10, 40)} == {f"Read our guide\n{prose(100, 9)}\nCall us"}
+
+
 def test_names_of_wrappers_and_body(spark):
     pages = ["<body class='has-sidebar'><nav>Menu</nav><div class='menu'>Menu</div>{}<div class=ad>Buy</div></body>".format(part)
              for part in ("<div class='layout has-sidebar'><article><p>{0}</article></div><div class=related><article>More</article></div>",
