@@ -37,7 +37,48 @@ TEMPLATES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    "ISC": "Released under the ISC License",
+    "Zlib text": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions"),
+    "Unlicense text": "This is free and unencumbered software released into the public domain",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0",
+    "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "EPL-1.0": "made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
 }
+_GNU = {"GPL": ("General", ("1", "2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _add_versions() -> None:
+    """The notices of licences that come in several versions and variants."""
+    texts = set(TEMPLATES.values())
+
+    def add(name: str, kind: str, text: str) -> None:
+        if text not in texts:
+            TEMPLATES[f"{name} {kind}" if name in TEMPLATES else name] = text
+
+    for short, (title, versions) in _GNU.items():
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            add(name, "notice", f"This work is licensed under the GNU {title} Public License, version {version}")
+            header = TEMPLATES["GPL header"].replace("GNU General", f"GNU {title}").replace("version 3", f"version {version}")
+            add(name, "header", header)
+    for short, title in _COMMONS.items():
+        for version, place in _COMMONS_VERSIONS.items():
+            name = f"CC-{short}-{version}"
+            add(name, "notice", f"This work is licensed under a Creative Commons {title} {version} {place} License")
+            add(name, "short", f"Licensed under CC {short} {version}")
+
+
+_add_versions()
 
 
 def _bigrams(words: np.ndarray) -> np.ndarray:
@@ -52,8 +93,15 @@ class LicenceScanner:
         for name, text in templates.items():
             codes, _, words = bare_words(pa.array([text]))
             self.templates.append((name, Counter(_bigrams(hash_strings(words)[codes]).tolist())))
+        self.telling = {name: self._telling(name, own) for name, own in self.templates}
         self.known = np.unique(np.concatenate([np.fromiter(t, np.uint64) for _, t in self.templates]))
 
+    def _telling(self, name: str, own: Counter) -> set[int]:
+        """Bigrams that tell a template from nearly equal ones of other licences; a passage must have them all."""
+        near = [other for n, other in self.templates if n.partition(" ")[0] != name.partition(" ")[0]
+                and 2 * (own & other).total() >= (self.least - 0.1) * (own.total() + other.total())]
+        return set().union(*(own.keys() - other.keys() for other in near))
+
     def matches(self, bigrams: np.ndarray, at: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
         """Best passages of one text (its bigrams, and where those that any template has are), the best match first.
 
@@ -70,9 +118,9 @@ class LicenceScanner:
             for i in np.flatnonzero(ends - np.arange(len(hits)) >= need):
                 for j in range(i + int(np.ceil(need)), ends[i] + 1):
                     start, end = int(hits[i]), int(hits[j - 1]) + 1
-                    common = (Counter(bigrams[start:end].tolist()) & template).total()
-                    dice = 2 * common / (end - start + size)
-                    if dice >= self.least:
+                    passage = Counter(bigrams[start:end].tolist())
+                    dice = 2 * (passage & template).total() / (end - start + size)
+                    if dice >= self.least and self.telling[name] <= passage.keys():
                         found.append((dice, size, name, start, end))
         taken: list[tuple[int, int]] = []
         for dice, _, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
@@ -101,7 +149,8 @@ def scan_licences(documents: DataFrame, templates: Mapping[str, str] = TEMPLATES
 
     Words are lower-cased and freed of punctuation; a passage matches a template if the Dice
     coefficient of their word bigrams is at least ``least``. Passages don't overlap: the best
-    match wins, then the longer template. Returns ``doc_id``, ``licence``, ``dice``,
+    match wins, then the longer template. Versions and variants of a licence are told apart by
+    the words in which their notices differ. Returns ``doc_id``, ``licence``, ``dice``,
     ``first_word`` and ``words`` (the passage, counted in words). Null and empty texts have no
     notices; repeated rows are reported as often as they occur; other columns are ignored.
     """
