@@ -18,6 +18,7 @@ BLOCKS = 3
 DIRECTIONS = 64
 CAP = 0.87
 CELL_MEMBERS = 2048
+GROUP_ROWS = 65_536
 SEED = 11
 TOP = 20
 LEVELS = 256
@@ -88,6 +89,14 @@ def _labels(linked: np.ndarray) -> np.ndarray:
         labels = fresh
 
 
+def cell_groups(sizes: DataFrame, least: int) -> int:
+    """Number of groups for the cells of all filters, so that each holds about ``GROUP_ROWS`` rows or fewer.
+
+    ``sizes`` has ``count`` (members of a filter) and ``parts``; a member is in one cell with each part.
+    """
+    return max(least, 1 + (sizes.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0) // GROUP_ROWS)
+
+
 def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float = CAP) -> DataFrame:
     """Links between vectors with cosine similarity ``cosine`` or more, and the classes they form.
 
@@ -121,13 +130,13 @@ def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float =
     found = stored(members.select("member", "weight", "embedding")
                    .mapInArrow(decode, "member long, weight long, vector binary, filters array<long>"))
     sizes = found.select(F.explode("filters").alias("filter")).groupBy("filter").count().filter("count > 1")
-    sizes = stored(sizes.select("filter", F.ceil(F.col("count") / CELL_MEMBERS).alias("parts")))
-    bins = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = stored(sizes.select("filter", "count", F.ceil(F.col("count") / CELL_MEMBERS).alias("parts")))
+    groups = cell_groups(sizes, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     part, other = F.pmod(F.xxhash64("member"), F.col("parts")), F.col("other")
     met = (found.select("member", F.explode("filters").alias("filter")).join(sizes, "filter")
            .select("member", "filter", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
            .select("member", "filter", "part", F.least("part", other).alias("low"), F.greatest("part", other).alias("high"))
-           .withColumn("bin", F.pmod(F.xxhash64("filter", "low", "high"), F.lit(4 * bins))))
+           .withColumn("bin", F.pmod(F.xxhash64("filter", "low", "high"), F.lit(groups))))
 
     def verify(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("filter", "ascending"), ("low", "ascending"), ("high", "ascending"), ("member", "ascending")])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aidledger.llm.vectors import near_vector_classes, top_scores, usable
+from aidledger.llm.vectors import GROUP_ROWS, cell_groups, near_vector_classes, top_scores, usable
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,9 @@ def test_top_scores_match_all_pairs(spark, rows):
     few = grid.filter("vec_id < 12")
     assert top_scores(few, few).groupBy("query_id").count().filter("count != 3").count() == 0
     assert top_scores(grid.limit(0), grid.limit(0)).count() == 0
+
+
+def test_groups_grow_with_the_rows_of_large_filters(spark):
+    sizes = spark.createDataFrame([(1, 1_000_000, 489), (2, 5, 1)], "filter long, count long, parts long")
+    assert cell_groups(sizes, 32) * GROUP_ROWS >= 489_000_005
+    assert cell_groups(sizes.filter("filter = 2"), 32) == cell_groups(sizes.limit(0), 32) == 32
