@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidledger.llm.blocks import as_matrix, beside_queries
 from aidledger.llm.components import connected_components
 from aidledger.llm.tables import read_corpus, stored
 
@@ -26,22 +27,13 @@ BLOCK_QUERIES = 512
 BLOCK_ROWS = 4096
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector and all its components are present and finite: ``vec_id``, ``embedding`` (double)."""
+def usable(vectors: DataFrame, *others: str) -> DataFrame:
+    """Rows whose vector and all its components are present and finite: ``vec_id``, ``embedding`` (double) and ``others``."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return (vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), *others)
             .filter(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & (F.size("embedding") > 0)))
 
 
-def _matrix(column: pa.Array, width: int | None = None) -> np.ndarray:
-    """The vectors of a list column as rows, shorter ones filled up with zeros."""
-    sizes = column.value_lengths().to_numpy()
-    width = max(width or 0, int(sizes.max(initial=0)))
-    out = np.zeros((len(column), width))
-    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
-    return out
-
-
 def _units(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -120,7 +112,7 @@ def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float =
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
-                raw = _matrix(batch.column("embedding"), width)
+                raw = as_matrix(batch.column("embedding"), width)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("member"), batch.column("weight"),
                      pa.array([v.tobytes() for v in raw.astype(kind)], pa.binary()),
@@ -203,28 +195,26 @@ def top_scores(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Dat
                 rows = batch.slice(start, BLOCK_ROWS)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([rows.column("vec_id").to_numpy().tobytes()]),
-                     pa.array([_matrix(rows.column("embedding"), width).tobytes()])], names=["ids", "matrix"])
+                     pa.array([as_matrix(rows.column("embedding"), width).tobytes()])], names=["ids", "matrix"])
 
     blocks = stored(candidates.select("vec_id", "embedding").mapInArrow(pack, "ids binary, matrix binary"))
-    groups = 1 + queries.count() // BLOCK_QUERIES
     state = stored(queries.select(F.col("vec_id").alias("query_id"), "embedding", F.lit(-bound).cast("long").alias("low"),
-                                  F.lit(0).cast("long").alias("above"))
-                   .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int")))
-    copies = blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+                                  F.lit(0).cast("long").alias("above")))
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for i in range(batch.num_rows):
-                asked = batch.column("queries")[i].values
-                names, low, above = (asked.field(n).to_numpy() for n in ("query_id", "low", "above"))
+                queries = batch.column("queries")[i].values
                 ids = np.frombuffer(batch.column("ids")[i].as_py(), np.int64)
                 matrix = np.frombuffer(batch.column("matrix")[i].as_py()).reshape(len(ids), -1)
-                scores = (_matrix(asked.field("embedding"), width) @ matrix.T).astype(np.int64)
-                yield names, low, above, ids, scores, names[:, None] != ids[None, :]
+                for start in range(0, len(queries), BLOCK_QUERIES):
+                    asked = queries.slice(start, BLOCK_QUERIES)
+                    names, low, above = (asked.field(n).to_numpy() for n in ("query_id", "low", "above"))
+                    scores = (as_matrix(asked.field("embedding"), width) @ matrix.T).astype(np.int64)
+                    yield names, low, above, ids, scores, names[:, None] != ids[None, :]
 
     def pairs(now: DataFrame) -> DataFrame:
-        asked = now.groupBy("block").agg(F.collect_list(F.struct("query_id", "low", "above", "embedding")).alias("queries"))
-        return copies.join(asked, "block").select("ids", "matrix", "queries")
+        return beside_queries(blocks, now, "query_id")
 
     size = 2 * bound
     while size > 1:
@@ -249,7 +239,7 @@ def top_scores(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Dat
                    .agg(F.max_by(F.struct("level", (F.col("sum") - F.col("n")).alias("more")), "level").alias("at")))
         state = stored(state.join(reached, "query_id", "left").select(
             "query_id", "embedding", (F.col("low") + F.coalesce("at.level", F.lit(0)) * step).alias("low"),
-            (F.col("above") + F.coalesce("at.more", F.lit(0))).alias("above"), "block"))
+            (F.col("above") + F.coalesce("at.more", F.lit(0))).alias("above")))
         size = step
 
     def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
