@@ -30,6 +30,7 @@ STEP = 5
 SHARD_BYTES = 1 << 17
 BUCKET_BYTES = 8 << 20
 CROWD = 2048
+SENT = 2_000_000
 _LAST = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
@@ -218,6 +219,7 @@ def _repeats(slices: DataFrame, shared: DataFrame, buckets: int, passage: int, a
     """Stretches of each slice that documents with smaller ids hold: ``slice``, ``starts`` and ``ends``."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.empty(0, np.uint64)
         for batch in batches:
             for number, packed, found in zip(*(batch.column(n) for n in ("slice", "rows", "found")), strict=True):
                 data, ends, ids = _texts(packed.as_py())
@@ -233,12 +235,13 @@ def _repeats(slices: DataFrame, shared: DataFrame, buckets: int, passage: int, a
                 owner = np.concatenate([owner[wanted], owner[crowded][run]])
                 counts = np.concatenate([counts[wanted], np.ones(len(single), np.int64)])
                 prints, text = hashes(starts, starts + counts + passage - 1), data.tobytes()
-                rows = []
+                # A task sends each string once; the set of those already sent starts anew when it gets large.
+                new, rows, first = np.zeros(len(starts), bool), [], np.unique(prints, return_index=True)
+                new[first[1][~np.isin(first[0], sent)]] = True
+                sent = np.union1d(sent, prints[new]) if len(sent) < SENT else prints[new]
                 for b, at in _split(_code(anchors, buckets)[0], buckets):
-                    first = np.zeros(len(at), bool)
-                    first[np.unique(prints[at], return_index=True)[1]] = True
                     strings = [text[a:a + n] if f else None for a, n, f in
-                               zip(starts[at].tolist(), (counts[at] + passage - 1).tolist(), first, strict=True)]
+                               zip(starts[at].tolist(), (counts[at] + passage - 1).tolist(), new[at], strict=True)]
                     rows.append((number.as_py(), b, _packed(pa.table({
                         "anchor": anchors[at], "print": prints[at], "doc": ids[owner[at]], "start": starts[at],
                         "count": counts[at], "string": pa.array(strings, pa.binary())}))))
