@@ -24,15 +24,22 @@ from aidledger.llm.words import hash_strings, text_slices
 LEAST_IMPORTANCE = 0.35
 LAYOUT_SHARE = 0.2
 
+# A comment, a declaration or a tag. Quotes only count behind "=", and outside them a tag ends before the
+# next "<", so text with a stray "<" stays text and no part of a page is read twice.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.S)
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^<>]*>|"
+    r"<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"'=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|[=\"'])*+)>", re.S)
+_NUMBERED = re.compile(r"[0-9a-f]*\d[0-9a-f]*")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _SPACE = re.compile(r"\s+")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr acronym".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style noscript template iframe svg textarea".split())
-NOISE = set("head title nav header footer aside form menu dialog button select option fieldset object canvas".split()) | RAW
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I) for tag in "script style iframe textarea noembed noframes xmp".split()}
+NOISE = set("head title nav header footer aside form menu dialog button select option fieldset object canvas noscript "
+            "template svg math".split()) | set(RAW)
+LABELS = set("h1 h2 h3 h4 h5 h6 dt th caption figcaption summary".split())
+DEEPEST = 256
 MAIN = {"article", "main"}
 NOISE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notices "
@@ -50,18 +57,15 @@ def numbered_blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...
 
     Character references are decoded and white space becomes single spaces. Elements that are
     left open end where their parent does, paragraphs and list items also where the next begins.
+    Numbers in names count as equal (``post-17`` is ``post-#``), so pages with ids of their own still
+    share branches. Elements more than ``DEEPEST`` deep stand beside each other.
     """
     stack: list[str] = []
     numbers: list[int] = []
     text: list[str] = []
-    at, raw = 0, ""
-    for token in _TOKEN.finditer(page):
+    at = 0
+    while token := _TOKEN.search(page, at):
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3]
-        if raw:
-            if not (closing and tag == raw):
-                continue
-            raw, at = "", token.end()
-            continue
         text.append(page[at:token.start()])
         at = token.end()
         if not tag or tag in INLINE:
@@ -73,8 +77,10 @@ def numbered_blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...
         if words:
             yield tuple(stack), tuple(numbers), words
         text = []
-        if tag in RAW and not closing:
-            raw = tag if not attributes.endswith("/") else ""
+        if tag in RAW:
+            if not closing and not attributes.endswith("/"):
+                end = RAW[tag].search(page, at)
+                at = end.end() if end else len(page)
         elif closing:
             if any(s.partition(".")[0] == tag for s in stack):
                 while stack.pop().partition(".")[0] != tag:
@@ -82,15 +88,14 @@ def numbered_blocks(page: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...
                 del numbers[len(stack):]
         elif tag not in VOID:
             if stack and tag in ("p", "li", "td", "tr", "dt", "dd", "option") and stack[-1].partition(".")[0] == tag or (
-                    stack and stack[-1] == "p"):
+                    stack and stack[-1].partition(".")[0] == "p") or len(stack) == DEEPEST:
                 stack.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
-            stack.append(".".join([tag, *sorted(set(names))]))
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+            stack.append(".".join([tag, *sorted(set(_NUMBERED.sub("#", names).split()))]))
             numbers[len(stack) - 1:] = [token.start()]
-    if not raw:
-        words = _SPACE.sub(" ", html.unescape("".join([*text, page[at:]]))).strip()
-        if words:
-            yield tuple(stack), tuple(numbers), words
+    words = _SPACE.sub(" ", html.unescape("".join([*text, page[at:]]))).strip()
+    if words:
+        yield tuple(stack), tuple(numbers), words
 
 
 def _says_noise(element: str) -> bool:
@@ -129,6 +134,23 @@ def named_noise(path: tuple[str, ...], numbers: tuple[int, ...], holding: set[in
     return False
 
 
+def main_blocks(page: str, dull: set[str]) -> list[str]:
+    """The texts of a page's blocks that are content.
+
+    ``dull`` holds the branches of low importance. A heading or label there stays if the
+    text that it stands before stays: the articles of a site may well share their headings.
+    """
+    blocks, kept, follows = list(numbered_blocks(page)), [], False
+    holding = holders(blocks)
+    for path, numbers, words in reversed(blocks):
+        label = bool(path) and path[-1].partition(".")[0] in LABELS
+        stays = not named_noise(path, numbers, holding) and (label and follows or "/".join(path) not in dull)
+        if stays:
+            kept.append(words)
+        follows = stays or label and follows
+    return kept[::-1]
+
+
 def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
@@ -173,8 +195,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text``; blocks are joined by line breaks.
 
-    A branch goes if its importance is below ``least_importance``, inside the article too, or if
-    its names say what it is and it doesn't hold most of the article. Null or empty pages, and
+    A branch goes if its importance is below ``least_importance``, inside the article too (but for headings
+    of text that stays), or if its names say what it is and it doesn't hold most of the article. Null or empty pages, and
     pages without content, give an empty text; pages without a host form a site of their own;
     repeated rows and other columns don't matter.
     """
@@ -183,13 +205,8 @@ def extract_text(pages: DataFrame, least_importance: float = LEAST_IMPORTANCE) -
 
     def text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for htmls, dulls in batches:
-            out = []
-            for page, dull in zip(htmls, dulls, strict=True):
-                blocks, dull = list(numbered_blocks(page.as_py() or "")), set(dull.as_py() or ())
-                holding = holders(blocks)
-                out.append("\n".join(words for path, numbers, words in blocks
-                                     if "/".join(path) not in dull and not named_noise(path, numbers, holding)))
-            yield pa.array(out, pa.string())
+            yield pa.array(["\n".join(main_blocks(page.as_py() or "", set(dull.as_py() or ())))
+                            for page, dull in zip(htmls, dulls, strict=True)], pa.string())
 
     main_text = F.arrow_udf(text, "string")
     return (pages.select("page_id", "url", "html", host_of(F.col("url")).alias("site"))

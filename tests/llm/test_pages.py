@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from aidledger.llm.pages import extract_text, page_blocks
 from tests.llm.conftest import prose
 
@@ -53,3 +55,27 @@ def test_names_of_wrappers_and_body(spark):
 
 def test_unclosed_and_stray_tags():
     assert [t for _, t in page_blocks("a < b <p>x</div>y<ul><li>1<li>2</ul>z<script>never")] == ["a < b", "x", "y", "1", "2", "z"]
+
+
+def test_scripts_and_stray_signs_lose_no_text():
+    page = ("<script>for(i=0;i<n;i++){f(i)} t='</p>'</script><p>One</p><SCRIPT>a<b</SCRIPT ><p>if a <b and it's so</p><p>Two &lt; 3</p>"
+            "<p title=\"a > b\" data-x='<p>'>Three</p><p>x < y > z</p><!--> <p>Four</p><textarea><p>no</textarea><p>5 <6 and <!here")
+    assert [t for _, t in page_blocks(page)] == [
+        "One", "if a <b and it's so", "Two < 3", "Three", "x < y > z", "Four", "5 <6 and <!here"]
+
+
+def test_time_grows_with_the_page():
+    for part in ("<b", "<b a='", "<!", "<div>x", "<div>", "</p", "<b =", "<p>a</div>", "&amp", "<!--"):
+        start = time.perf_counter()
+        assert sum(1 for _ in page_blocks(part * 20_000)) >= 0
+        assert time.perf_counter() - start < 5
+
+
+def test_shared_headings_stay_with_their_text(spark):
+    page = ("<body class='postid-{0}'><div id='post-{0}'><article><h1>{1}</h1><h2>Ingredients</h2><ul><li>{2}</ul><h2>Method</h2><p>{3}</p>"
+            "<div class=tip>Rate this recipe</div><h3>Share</h3><div class=share>Mail</div></article><div class=x>Call us</div></div></body>")
+    texts = [[prose(i, 3), prose(100 + i, 8), prose(200 + i, 12)] for i in range(8)]
+    rows = [(i, "//food/", page.format(i, *t)) for i, t in enumerate(texts)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"{a}\nIngredients\n{b}\nMethod\n{c}" for i, (a, b, c) in enumerate(texts)}
