@@ -1,9 +1,9 @@
 """Log-likelihood of whole documents under a gated recurrent language model.
 
-The probability of a word is that of its class, given everything before it in the document,
-times the word's share of its class. The recurrent network predicts classes; the shares come
-from counts. Both learn from all training documents. Frequent words are classes of their own;
-others are classed by their ending.
+The output is factored: the network first predicts the class of the next word, then the word
+within that class, both from its state after everything before in the document. Words are classed by
+their ending. Each class has its most frequent words as members and one more member for all others,
+which share its probability by their counts. Network and counts learn from all training documents.
 """
 
 from __future__ import annotations
@@ -23,14 +23,15 @@ from aidledger.llm.tables import read_corpus, stored
 from aidledger.llm.words import hash_strings, split_words, text_slices
 
 FOLDS, HELD_OUT = 7, 2
-ENDINGS = 72
-OWN_CLASS = 56
+CLASSES = 32
+MEMBERS = 32
 FREQUENT = 1 << 16
 HIDDEN = 24
 WINDOW = 16
-STREAMS = 64
-EPOCHS = 3
-PART_TOKENS = 1_000_000
+STREAMS = 256
+BATCH = 16_384
+ROUNDS = 4
+PART_TOKENS = 250_000
 _SUMS = 32
 _SLICE = 16 << 20
 _END = np.uint64(0)
@@ -42,7 +43,7 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     bare = pc.utf8_rtrim(words, characters=".,;:!?&#$%*|\"'")
     marked = pc.less(pc.binary_length(bare), pc.binary_length(words)).to_numpy(zero_copy_only=False)
     tails = hash_strings(pc.utf8_slice_codeunits(bare, -2))
-    endings = np.append(0, 1 + (tails % np.uint64(ENDINGS // 2 - 1)).astype(np.int64) * 2 + marked)
+    endings = np.append(0, 1 + (tails % np.uint64(CLASSES // 2 - 1)).astype(np.int64) * 2 + marked)
     stream = np.zeros(len(codes) + len(texts), np.int64)
     word = np.ones(len(stream), bool)
     word[starts[1:] + np.arange(len(texts))] = False
@@ -51,15 +52,22 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 class Network:
-    """A gated recurrent unit over word classes with a softmax over the next class."""
+    """A gated recurrent unit over words with a softmax over classes and one over the members of each class.
 
-    def __init__(self, classes: int, hidden: int = HIDDEN, seed: int = 0):
+    A word is given as ``class * members + member``; 0 is the end mark. ``share`` is how frequent each is,
+    with 0 for places that no word has.
+    """
+
+    def __init__(self, share: np.ndarray, classes: int = CLASSES, hidden: int = HIDDEN, seed: int = 0):
         chance = np.random.default_rng(seed)
-        self.hidden = hidden
-        self.enter = (0.1 * chance.standard_normal((classes, 3 * hidden))).astype(np.float32)
+        self.hidden, self.members = hidden, len(share) // classes
+        share = np.maximum(share.reshape(classes, -1), 1e-30)
+        self.enter = (0.1 * chance.standard_normal((share.size, 3 * hidden))).astype(np.float32)
         self.again = (chance.standard_normal((hidden, 3 * hidden)) / np.sqrt(hidden)).astype(np.float32)
         self.leave = (0.1 * chance.standard_normal((hidden, classes))).astype(np.float32)
-        self.bias = np.zeros(classes, np.float32)
+        self.bias = np.log(share.sum(axis=1) / share.sum()).astype(np.float32)
+        self.inner = (0.1 * chance.standard_normal((classes, hidden, self.members))).astype(np.float32)
+        self.inner_bias = np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def step(self, state: np.ndarray, classes: np.ndarray) -> tuple:
         n, into, back = self.hidden, self.enter[classes], state @ self.again
@@ -67,22 +75,39 @@ class Network:
         fresh = np.tanh(into[:, 2 * n:] + gates[:, n:] * back[:, 2 * n:])
         return fresh + gates[:, :n] * (state - fresh), gates, fresh, back
 
-    def log_probabilities(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each class after its state."""
-        scores = states @ self.leave + self.bias
-        top = scores.max(axis=1)
-        chosen = scores[np.arange(len(classes)), classes] - top
-        scores -= top[:, None]
-        return chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+    def _inner_scores(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], np.ndarray, np.ndarray]:
+        """States in the order of their word's class, the rows of each class, the order, and the scores of all its members."""
+        classes = (words // self.members).astype(np.uint16)
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(self.bias) + 1)).tolist()
+        rows = [(i, slice(*ends[i:i + 2])) for i in range(len(self.bias)) if ends[i] < ends[i + 1]]
+        states, scores = states[order], np.empty((len(words), self.members), states.dtype)
+        for i, part in rows:
+            np.matmul(states[part], self.inner[i], out=scores[part])
+            scores[part] += self.inner_bias[i]
+        return states, rows, order, scores
+
+    def log_probabilities(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of each word after its state."""
+
+        def chosen(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
+            scores -= scores.max(axis=1, keepdims=True)
+            found = scores[np.arange(len(choice)), choice]
+            return found - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+        out = chosen(states @ self.leave + self.bias, words // self.members)
+        _, _, order, scores = self._inner_scores(states, words)
+        out[order] += chosen(scores, words[order] % self.members)
+        return out
 
     @property
     def weights(self) -> list[np.ndarray]:
-        return [self.enter, self.again, self.leave, self.bias]
+        return [self.enter, self.again, self.leave, self.bias, self.inner, self.inner_bias]
 
-    def fit(self, stream: np.ndarray, done: float = 0, share: float = 1, rate: float = 0.01) -> None:
-        """Truncated backpropagation through time, once over parallel parts of one stream of classes.
+    def fit(self, stream: np.ndarray, done: float = 0, share: float = 1, rate: float = 0.03) -> None:
+        """Truncated backpropagation through time, once over parallel parts of one stream of words.
 
-        The state goes on from window to window and starts anew after an end mark (class 0).
+        The state goes on from window to window and starts anew after an end mark (word 0).
         ``done`` is the share of the whole training that went before, ``share`` that of this pass;
         the steps get smaller towards the end of the training.
         """
@@ -111,13 +136,25 @@ class Network:
             state = after
         before, gates, fresh, back, after = map(np.stack, zip(*passed, strict=True))
         after = after.reshape(-1, n)
-        error = after @ self.leave
-        error += self.bias
-        error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True) * len(error)
-        error[np.arange(len(error)), targets.ravel()] -= 1 / len(error)
-        pulls = (error @ self.leave.T).reshape(fresh.shape)
+
+        def errors(scores: np.ndarray, choice: np.ndarray) -> np.ndarray:
+            """Derivatives of the mean loss by the scores, in place of the scores."""
+            scores -= scores.max(axis=1, keepdims=True)
+            np.exp(scores, out=scores)
+            scores /= scores.sum(axis=1, keepdims=True) * len(after)
+            scores[np.arange(len(choice)), choice] -= 1 / len(after)
+            return scores
+
+        words = targets.ravel()
+        error = errors(after @ self.leave + self.bias, words // self.members)
+        pulls, inner, inner_bias = error @ self.leave.T, np.zeros_like(self.inner), np.zeros_like(self.inner_bias)
+        held, rows, order, scores = self._inner_scores(after, words)
+        own, pulled = errors(scores, words[order] % self.members), np.empty_like(held)
+        for i, part in rows:
+            inner[i], inner_bias[i] = held[part].T @ own[part], own[part].sum(axis=0)
+            np.matmul(own[part], self.inner[i].T, out=pulled[part])
+        pulls[order] += pulled
+        pulls = pulls.reshape(fresh.shape)
         keep, reset = gates[..., :n], gates[..., n:]
         by_fresh = (1 - keep) * (1 - fresh**2)
         by_gates = np.concatenate([(before - fresh) * keep * (1 - keep), by_fresh * back * reset * (1 - reset)], axis=2)
@@ -130,30 +167,32 @@ class Network:
             pull = pulls[i] * keep[i] + (slopes[i].reshape(-1, 3 * n) @ again) * goes_on[i]
         into = slopes.reshape(-1, 3 * n)
         entered = np.concatenate([into[:, :2 * n], (pulls * by_fresh).reshape(-1, n)], axis=1)
-        chosen = (inputs.ravel() == np.arange(len(self.enter))[:, None]).astype(fresh.dtype)
-        return state, [chosen @ entered, before.reshape(-1, n).T @ into, after.T @ error, error.sum(axis=0)]
+        enter = np.stack([np.bincount(inputs.ravel(), column, len(self.enter)) for column in np.ascontiguousarray(entered.T)], axis=1)
+        return state, [enter, before.reshape(-1, n).T @ into, after.T @ error, error.sum(axis=0), inner, inner_bias]
 
     def likelihoods(self, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Natural log-likelihood of each text's classes; all texts of a slice advance together.
+        """Natural log-likelihood of each text's words; all texts of a slice advance together.
 
         Texts are ordered by length, so those still running are always the first ones, and the
-        state is carried from window to window to the end of even the longest.
+        state is carried to the end of even the longest.
         """
         sizes = np.diff(starts)
         order = np.argsort(-sizes, kind="stable")
         begins, sizes, out = starts[:-1][order], sizes[order], np.zeros(len(order))
         state, last = np.zeros((len(order), self.hidden), np.float32), np.zeros(len(order), np.int64)
-        for first in range(0, int(sizes.max(initial=0)), WINDOW):
-            states, rows, classes = [], [], []
-            for at in range(first, min(first + WINDOW, int(sizes[0]))):
-                running = int(np.searchsorted(-sizes, -at, side="left"))
-                state = self.step(state[:running], last[:running])[0]
-                last = stream[begins[:running] + at]
-                states.append(state)
-                classes.append(last)
-                rows.append(np.arange(running))
-            found = self.log_probabilities(np.concatenate(states), np.concatenate(classes))
-            out += np.bincount(np.concatenate(rows), weights=found, minlength=len(out))
+        states, rows, words, waiting = [], [], [], 0
+        for at in range(int(sizes.max(initial=0))):
+            running = int(np.searchsorted(-sizes, -at, side="left"))
+            state = self.step(state[:running], last[:running])[0]
+            last = stream[begins[:running] + at]
+            states.append(state)
+            words.append(last)
+            rows.append(np.arange(running))
+            waiting += running
+            if waiting >= BATCH or at == sizes[0] - 1:
+                found = self.log_probabilities(np.concatenate(states), np.concatenate(words))
+                out += np.bincount(np.concatenate(rows), weights=found, minlength=len(out))
+                states, rows, words, waiting = [], [], [], 0
         result = np.empty(len(out))
         result[order] = out
         return result
@@ -165,27 +204,26 @@ class LanguageModel:
     def __init__(self, words: np.ndarray, counts: np.ndarray, endings: np.ndarray, totals: np.ndarray,
                  tokens: int, vocabulary: int):
         self.tokens, self.vocabulary = tokens, vocabulary
-        own = np.full(len(words), -1)
-        rank = np.cumsum(words != _END) - 1
-        own[(words != _END) & (rank < OWN_CLASS)] = ENDINGS + rank[(words != _END) & (rank < OWN_CLASS)]
-        alone = own >= 0
-        totals = totals.astype(float)
-        np.subtract.at(totals, endings[alone], counts[alone] + 1)
-        self.share = np.append(totals + 1, np.ones(OWN_CLASS))
-        self.share[own[alone]] = counts[alone] + 1
-        self.share[0] = max(1, counts[words == _END].sum() + 1)
+        order = np.argsort(endings, kind="stable")  # by class, frequent words first
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words)) - np.searchsorted(endings[order], endings[order])
+        place = endings * MEMBERS + np.where((words != _END) & (rank < MEMBERS - 1), rank + 1, 0)
+        alone = (place % MEMBERS > 0) | (words == _END)
+        self.share = np.zeros(CLASSES * MEMBERS)
+        self.share[::MEMBERS] = totals + 1.0
+        np.subtract.at(self.share, endings[alone] * MEMBERS, counts[alone] + 1)
+        self.share[place[alone]] = counts[alone] + 1
+        self.network = Network(self.share)
         order = np.argsort(words)
-        self.words, self.counts, self.own = words[order], counts[order], own[order]
-        self.network = Network(ENDINGS + OWN_CLASS)
-        self.network.bias[:] = np.log(self.share / self.share.sum())
+        self.words, self.counts, self.place = words[order], counts[order], place[order]
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word and its count; the count is -1 for words that aren't frequent."""
+        """Class and member of each word as one number, and its count (-1 for words that aren't frequent)."""
         if not len(self.words):
-            return endings, np.full(len(hashes), -1)
+            return endings * MEMBERS, np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
-        return np.where(known & (self.own[at] >= 0), self.own[at], endings), np.where(known, self.counts[at], -1)
+        return np.where(known, self.place[at], endings * MEMBERS), np.where(known, self.counts[at], -1)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -206,30 +244,31 @@ def count_words(documents: DataFrame) -> DataFrame:
 def fit_network(training: DataFrame, model: LanguageModel, part_tokens: int = PART_TOKENS) -> None:
     """Train the model's network on every text of ``training``, in parts of about ``part_tokens`` words.
 
-    In each round all parts start from the same weights and go once through their own texts; the
-    next round starts from the mean of their weights, each part counting by its words.
+    Every text is in one of ``ROUNDS`` rounds. In each round all parts start from the same weights and go
+    once through their own texts; the next round starts from the mean of their weights, each part
+    counting by its words.
     """
-    parts = 1 + model.tokens // part_tokens
+    parts = 1 + model.tokens // (ROUNDS * part_tokens)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=_SLICE):
             stream, starts, hashes, endings = coded_words(batch.column("text"))
-            classes = model.look_up(hashes, endings)[0].astype(np.uint8)[stream]
+            words = model.look_up(hashes, endings)[0].astype(np.uint16)[stream]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array([classes[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:], strict=True)],
-                                               pa.binary())], names=["key", "classes"])
+                [batch.column("key"), pa.array([words[i:j].tobytes() for i, j in zip(starts[:-1], starts[1:], strict=True)],
+                                               pa.binary())], names=["key", "words"])
 
     coded = stored(training.select(F.xxhash64("doc_id", "text").alias("key"), "text")
-                   .mapInArrow(encode, "key long, classes binary"))
-    part = F.pmod("key", F.lit(parts)).alias("part")
+                   .mapInArrow(encode, "key long, words binary"))
+    part = F.pmod(F.shiftright("key", 8), F.lit(parts)).alias("part")
 
     def train(done: int) -> Callable[[pa.Table], pa.Table]:
         start = copy.deepcopy(model.network)
 
         def run(rows: pa.Table) -> pa.Table:
-            texts = rows.sort_by([("key", "ascending"), ("classes", "ascending")]).column("classes").to_pylist()
-            stream, network = np.frombuffer(b"\0" + b"".join(texts), np.uint8), copy.deepcopy(start)
-            network.fit(stream, done / EPOCHS, 1 / EPOCHS)
+            texts = rows.sort_by([("key", "ascending"), ("words", "ascending")]).column("words").to_pylist()
+            stream, network = np.frombuffer(b"\0\0" + b"".join(texts), np.uint16).astype(np.int64), copy.deepcopy(start)
+            network.fit(stream, done / ROUNDS, 1 / ROUNDS)
             sums = np.concatenate([w.ravel() for w in network.weights]).astype("<f8") * len(stream)
             return pa.table({"part": rows.column("part")[:1], "n": [len(stream)], "sums": [sums.tobytes()]})
 
@@ -240,9 +279,9 @@ def fit_network(training: DataFrame, model: LanguageModel, part_tokens: int = PA
         sums = sum(np.frombuffer(s.as_py(), "<f8") for s in rows.column("sums"))
         return pa.table({"part": rows.column("part")[:1], "n": [pc.sum(rows.column("n")).as_py()], "sums": [sums.tobytes()]})
 
-    for done in range(EPOCHS):
+    for done in range(ROUNDS):
         schema = "part long, n long, sums binary"
-        found = (coded.select(part, "key", "classes").groupBy("part").applyInArrow(train(done), schema)
+        found = (coded.filter(F.pmod("key", F.lit(ROUNDS)) == done).select(part, "key", "words").groupBy("part").applyInArrow(train(done), schema)
                  .groupBy(F.pmod("part", F.lit(_SUMS))).applyInArrow(add_up, schema).collect())
         if found:
             found.sort(key=lambda r: r.part)
@@ -255,7 +294,7 @@ def fit_network(training: DataFrame, model: LanguageModel, part_tokens: int = PA
 def fit_language_model(training: DataFrame) -> LanguageModel:
     """Word counts and the network, both from every text of ``training``."""
     counted = stored(count_words(training))
-    totals = np.zeros(ENDINGS, np.int64)
+    totals = np.zeros(CLASSES, np.int64)
     tokens = vocabulary = 0
     for row in counted.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         totals[row.ending], tokens, vocabulary = row.n + row.words, tokens + row.n, vocabulary + row.words
@@ -278,7 +317,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share, smooth = np.log10(model.share), np.log10(model.tokens + model.vocabulary + 1)
+    share, smooth = np.log10(np.maximum(model.share, 1)), np.log10(model.tokens + model.vocabulary + 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 33

@@ -19,10 +19,11 @@ def words(text):
 
 
 def test_derivatives():
-    network, chance = Network(7, 5), np.random.default_rng(1)
-    for name in ("enter", "again", "leave", "bias"):
+    network, chance = Network(np.ones(12), 4, 5), np.random.default_rng(1)
+    names = ("enter", "again", "leave", "bias", "inner", "inner_bias")
+    for name in names:
         setattr(network, name, getattr(network, name).astype(np.float64))
-    inputs, targets = chance.integers(0, 7, (2, 6, 3))
+    inputs, targets = chance.integers(0, 12, (2, 6, 3))
     start = chance.standard_normal((3, 5)).astype(np.float32)
 
     def loss():
@@ -32,7 +33,7 @@ def test_derivatives():
             total -= network.log_probabilities(state, y).sum()
         return total / inputs.size
 
-    for name, slope in zip(("enter", "again", "leave", "bias"), network._window(start, inputs, targets)[1], strict=True):
+    for name, slope in zip(names, network._window(start, inputs, targets)[1], strict=True):
         weight, at = getattr(network, name), tuple(n // 2 for n in slope.shape)
         weight[at] += 1e-3
         above = loss()
@@ -70,3 +71,14 @@ def test_learns_from_every_text(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
     found = score_texts(table, fit_language_model(table.filter("not held_out"))).filter("held_out").first()
     assert found.score > found.base_score / 2
+
+
+def test_words_of_one_class_follow_the_state(spark):
+    """All words end alike, so only the choice within their class tells a fixed order from a shuffled one."""
+    names = ["raling", "boling", "kiling", "teling"]
+    rows = [(i, " ".join(names * 40), False) for i in range(400)]
+    rows += [(1000, " ".join(names * 5000), True), (1001, " ".join(np.random.default_rng(3).permutation(names * 5000)), True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {r.doc_id: r for r in score_texts(table, fit_language_model(table.filter("not held_out"))).filter("held_out").collect()}
+    assert found[1000].n_tokens == found[1001].n_tokens == 20001
+    assert found[1000].score > found[1000].base_score / 2 > found[1001].score
