@@ -27,6 +27,8 @@ from aidledger.llm.words import mix, shingle_sets, text_slices
 WIDTH = 5
 PERCENT = 80
 GROUP_MEMBERS = 4096
+LEADERS = 64
+BUCKET_BYTES = 16 << 20
 BIN_SHINGLES = 4_000_000
 FREQUENT = 32
 MOST_FREQUENT = 1_000_000
@@ -182,14 +184,20 @@ def _sets(documents: DataFrame, ids: DataFrame, frequent: DataFrame, width: int,
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """A group for each vertex: those that agree in a least hash, in parts of bounded size."""
+    """A group for each vertex: those that agree in a least hash."""
     keys = sets.select("vertex", F.col("keys")[0].alias("own"), F.posexplode("keys").alias("n", "key"))
     best = keys.groupBy("n", "key").agg(F.min("own").alias("near"))
-    label = keys.join(best, ["n", "key"]).groupBy("vertex").agg(
-        F.min("near").alias("group"), F.min(F.when(F.col("n") == 1, F.col("key"))).alias("second"))
-    parts = label.groupBy("group").agg(F.ceil(F.count("*") / GROUP_MEMBERS).alias("parts"))
-    return label.join(parts, "group").select("vertex", F.xxhash64(
-        "group", F.pmod(F.xxhash64("second"), F.col("parts"))).alias("group"))
+    return keys.join(best, ["n", "key"]).groupBy("vertex").agg(F.min("near").alias("group"))
+
+
+def _parted(groups: DataFrame, limit: int, turn: int) -> DataFrame:
+    """Groups cut into ``parts`` of about ``limit`` members or fewer, by a hash of the member itself.
+
+    However alike the members are, they are dealt out evenly. ``cell`` names the part.
+    """
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / limit).alias("parts"))
+    part = F.pmod(F.xxhash64("vertex", F.lit(turn)), F.col("parts"))
+    return groups.join(sizes, "group").select("vertex", "group", "parts", F.xxhash64("group", part).alias("cell"))
 
 
 class Matrix:
@@ -248,7 +256,39 @@ def _arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(x, np.uint64) for x in column.to_pylist()]
 
 
-def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+def link_groups(sets: DataFrame, percent: int, bins: int, limit: int = GROUP_MEMBERS) -> DataFrame:
+    """Compare the members of each group: ``vertex``, its ``cell``, its ``class`` there, and ``turn`` (0, 1, ...).
+
+    A group above ``limit`` is cut into cells. Of every class found in a cell a few leaders then meet those
+    of the group's other cells, in cells of the same size, and so on while there get fewer of them. What
+    leaders don't find is left to the search across cells.
+    """
+
+    def within(rows: pa.Table) -> pa.Table:
+        vertices, cells = rows.column("vertex").to_numpy(), rows.column("cell").to_numpy()
+        root = link_members(_arrays(rows.column("members")), percent)
+        order = np.lexsort((vertices, root, cells))
+        new = np.append(True, (np.diff(root[order]) != 0) | (np.diff(cells[order]) != 0))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+        return pa.table({"vertex": vertices, "class": vertices[root], "cell": cells, "group": rows.column("group"),
+                         "leads": (place < LEADERS) & (rows.column("parts").to_numpy() > 1)})
+
+    groups, found, before, turn = _groups(sets), None, None, 0
+    while True:
+        linked = stored(sets.select("vertex", "members").join(_parted(groups, limit, turn), "vertex").groupBy(_bin("cell", bins))
+                        .applyInArrow(within, "vertex long, class long, cell long, group long, leads boolean"))
+        now = linked.select("vertex", "class", "cell", F.lit(turn).alias("turn"))
+        found = now if found is None else found.unionByName(now)
+        groups = linked.filter("leads").select("vertex", "group")
+        left = groups.count()
+        if not left or before is not None and 2 * left > before:
+            return found
+        before, turn = left, turn + 1
+
+
+def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT,
+                      group_members: int = GROUP_MEMBERS) -> DataFrame:
     """The class of near copies of each document: ``doc_id``, ``n_shingles``, ``component_id``.
 
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word shingles is
@@ -256,8 +296,7 @@ def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = P
     Null, empty and blank texts have no shingles and are linked with nothing. Rows come back as
     often as they are there; other columns are ignored; an empty table gives an empty result.
     """
-    spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 16 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     counted = stored(_count_shared(documents, width, percent, buckets))
     docs = counted.filter("shingles is not null").select("doc_id", "vertex", F.col("shingles").alias("n_shingles"))
     hopeful = counted.filter("found is not null").groupBy("vertex").agg(F.sum("found").alias("found")).filter("found >= 0")
@@ -267,18 +306,21 @@ def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = P
     bins = 1 + (sets.agg(F.sum("shingles")).first()[0] or 0) // BIN_SHINGLES
     bins = max(bins, min(buckets, 64))
 
-    def within(rows: pa.Table) -> pa.Table:
-        vertices = rows.column("vertex").to_numpy()
-        return pa.table({"vertex": vertices, "class": vertices[link_members(_arrays(rows.column("members")), percent)],
-                         "group": rows.column("group")})
-
-    # Each task compares all its members, whatever their groups, so only pairs of different bins are left.
-    own = stored(sets.select("vertex", "members").join(_groups(sets), "vertex")
-                 .groupBy(_bin("group", bins)).applyInArrow(within, "vertex long, class long, group long"))
+    # Each task compares all its members, whatever their cells, so only pairs of different bins are left.
+    # Where a group had several cells, classes that leaders have connected are left out too.
+    linked = link_groups(sets, percent, bins, group_members)
+    own = linked.filter("turn = 0").select("vertex", "class", F.col("cell").alias("group"))
+    links = linked.select(F.col("vertex").alias("a"), F.col("class").alias("b"))
+    if linked.filter("turn > 0").isEmpty():
+        own = own.withColumn("known", F.col("class"))
+    else:
+        known = connected_components(links)
+        own = stored(own.join(known, own.vertex == known.node, "left")
+                     .select("vertex", "class", "group", F.coalesce("component", "vertex").alias("known")))
     index = stored(sets.select("vertex", F.explode("prefix").alias("shingle"))
-                   .join(own.select("vertex", "group"), "vertex").distinct())
-    union = index.select("shingle", F.col("group").alias("other")).distinct()
-    elsewhere = (F.col("other") < F.col("group")) & (_bin("other", bins) != _bin("group", bins))
+                   .join(own.select("vertex", "group", "known"), "vertex").distinct())
+    union = index.select("shingle", F.col("group").alias("other"), F.col("known").alias("there")).distinct()
+    elsewhere = (F.col("other") < F.col("group")) & (_bin("other", bins) != _bin("group", bins)) & (F.col("there") != F.col("known"))
     asked = stored(index.alias("i").join(union.alias("u"), (F.col("i.shingle") == F.col("u.shingle")) & elsewhere)
                    .select("vertex", "other").distinct())
 
@@ -299,10 +341,8 @@ def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = P
     held = (own.join(asked.select(F.col("other").alias("group")).distinct(), "group", "left_semi")
             .join(sets.select("vertex", "members"), "vertex"))
     asking = asked.join(sets, "vertex").select(F.col("vertex").alias("asking"), "other", F.col("members").alias("query"))
-    links = (held.groupBy(_bin("group", bins)).cogroup(asking.groupBy(_bin("other", bins)))
-             .applyInArrow(across, "a long, b long"))
-    links = links.unionByName(own.select(F.col("vertex").alias("a"), F.col("class").alias("b")))
-    classes = connected_components(links)
+    classes = connected_components(links.unionByName(
+        held.groupBy(_bin("group", bins)).cogroup(asking.groupBy(_bin("other", bins))).applyInArrow(across, "a long, b long")))
     key = F.when(F.col("n_shingles") > 0, F.coalesce("component", "vertex"))
     keyed = stored(docs.join(classes, docs.vertex == classes.node, "left").select("doc_id", "n_shingles", key.alias("key")))
     first = keyed.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from aidledger.llm import near_copies
 from aidledger.llm.near_copies import keep_one_of_each, near_copy_classes
 from tests.llm.conftest import prose
 
@@ -50,6 +51,30 @@ def test_classes_match_all_pairs(spark, rows):
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_classes(table).collect()}
     assert got == classes(rows)
+    split = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_classes(table, group_members=7).collect()}
+    assert split == got
+
+
+def test_no_cell_holds_most_near_copies_of_one_text(spark, monkeypatch):
+    """Made-up variants of one text: all agree in their least hashes, yet they are dealt out evenly."""
+    chance, base, cells = random.Random(4), prose(7, 200).split(), []
+    rows = [(0, " ".join(base))]
+    for i in range(1, 1500):
+        copy = list(base)
+        for _ in range(chance.randint(1, 3)):
+            copy[chance.randrange(len(copy))] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    link = near_copies.link_groups
+
+    def watched(*args):
+        found = link(*args)
+        cells.extend(r["count"] for r in found.groupBy("turn", "cell").count().collect())
+        return found
+
+    monkeypatch.setattr(near_copies, "link_groups", watched)
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = near_copy_classes(table, group_members=200).select("component_id").distinct().collect()
+    assert [r.component_id for r in got] == [0] and max(cells) < 300
 
 
 def test_odd_rows(spark, odd_documents):
