@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -48,35 +47,20 @@ def build_session(master: str = "local[*]", app_name: str = "aidledger",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write to the folder the session names.
+    """The folder that ``DataFrame.checkpoint`` and intermediate tables are written to.
 
-    On a cluster ``spark.checkpoint.dir`` must name a shared folder. Only a
-    local session without the setting gets a fresh private folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``, which must be
+    set. Only a local session without the setting gets a fresh private folder, which
+    the Spark context keeps for later calls.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return checkpoint_dir(spark)
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
-    return checkpoint_dir(spark, tempfile.mkdtemp(prefix="aidledger-checkpoint-"))
-
-
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    The cluster's own setting always wins. ``fallback`` is used only where the
-    setting is absent (local tests); it is then recorded in the session so
-    that ``DataFrame.checkpoint`` writes to the same place.
-    """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    if "://" not in fallback:
-        os.makedirs(fallback, exist_ok=True)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    context = spark.sparkContext
+    named, used = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if used is None:
+            context.setCheckpointDir(named)
+        return named
+    if used is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aidledger-checkpoint-"))
+    return context.getCheckpointDir()

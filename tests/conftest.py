@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from aidledger.session import build_session
+from aidledger.session import build_session, ensure_checkpoint_dir
 
 
 def data_dir() -> str:
@@ -24,10 +24,7 @@ def spark():
         "local[4]", app_name="aidledger-tests", shuffle_partitions=8,
         extra={"spark.driver.memory": "4g", "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="aidledger-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    ensure_checkpoint_dir(session)
     yield session
     session.stop()
 
