@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
 Two zstandard dictionaries are made from labelled text, one of what recurs in toxic documents
-and one of what recurs in ordinary ones. A window of text that the toxic dictionary compresses
-to almost nothing while the ordinary one can't is a sign of toxicity; how strong a sign each
-pair of lengths is, is calibrated on documents that the dictionaries haven't seen.
+and one of what recurs in ordinary ones: words and pairs of words. Every window of
+``WIDTH`` words, half of which belongs to the next window too, is compressed with both. One that gets shorter with the toxic dictionary
+is a sign of toxicity; how strong a sign each difference is, is calibrated on documents that the
+dictionaries haven't seen.
 """
 
 from __future__ import annotations
@@ -23,24 +24,67 @@ from aidledger.llm.words import bare_words
 
 FOLDS, HELD_OUT, THRESHOLD = 4, 2, 0.3
 DICTIONARY_BYTES = 32_768
-LEVEL = 3
+LEVEL = 8
 RECURS = 0.003  # share of a class's documents that a passage must recur in
-_LENGTHS = 24
-# Both dictionaries hold this text and it stands on either side of every window: the compressor
-# leaves very short inputs, and the last few bytes of any, as they are, so without it single
-# words would all cost their own length.
-_FRAME = b"\x01here is the window\x02"
-
-
-def _dictionary(passages: list[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """The most frequent passages, best last, where the compressor reaches them at least cost."""
+BEGINNINGS = 4, 5
+COVER = 3
+USEFUL = 0.004  # share of toxic documents that a passage must newly cover
+CHANCE = 3  # ordinary documents that any passage is taken to be in besides those seen
+SHORTEST_MATCH = 5
+WIDTH, STEP = 6, 3
+STRONG = 1, 2.2, 3.5  # how telling a window must be to count, on three scales
+_LEAST, _KINDS = -12, 48
+# Both dictionaries end with this text and it stands on either side of every window: the compressor
+# leaves the first and the last few bytes of its input as they are.
+_FRAME = b"\x01window\x02"
+
+
+def text_windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Windows of ``WIDTH`` words without their punctuation, one every ``STEP`` words, and the text each belongs to."""
+    codes, starts, words = bare_words(texts)
+    some = pc.binary_length(words).to_numpy()[codes] > 0 if len(codes) else np.empty(0, bool)
+    codes, starts = codes[some], np.append(0, np.cumsum(some))[starts]
+    flat, owner = words.take(pa.array(codes)), np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    place, windows, owners = np.arange(len(codes)) - starts[owner], [], []
+    for shift in range(0, WIDTH, STEP):
+        first = np.flatnonzero((place == 0) | (place % WIDTH == shift))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(codes)), pa.int32()), flat)
+        windows.append(pc.binary_join(lists, " "))
+        owners.append(owner[first])
+    return pa.concat_arrays(windows), np.concatenate(owners)
+
+
+def _dictionary(passages: list[str], size: int) -> bytes:
+    """The first passages that fit, best last, where the compressor reaches them at least cost."""
     kept, used = [], 0
     for passage in passages:
         used += len(passage.encode()) + 1
         if used > size:
             break
         kept.append(passage)
-    return " ".join(["", *reversed(kept), ""]).encode() + _FRAME
+    return " ".join(["", *reversed(kept), ""]).encode()
+
+
+def _cover(passages: list[str], texts: list[set[str]]) -> list[str]:
+    """The fewest passages, most useful first, so that each text has ``COVER`` of them if it can.
+
+    Copies of one text make all its words frequent; they need no more passages than a single text.
+    """
+    number = {p: i for i, p in enumerate(passages)}
+    has = np.zeros((len(texts), len(passages)), np.float32)
+    for row, text in zip(has, texts, strict=True):
+        row[[number[p] for p in text if p in number]] = 1
+    wanted, chosen = np.full(len(texts), COVER), []
+    longer = np.array([min(len(p), 99) / 100 for p in passages], np.float32)  # of equally useful ones the longest
+    while len(passages):
+        gains = (wanted > 0).astype(np.float32) @ has
+        best = int((gains + longer).argmax())
+        if gains[best] < max(3, USEFUL * len(texts)):
+            break
+        chosen.append(passages[best])
+        wanted = wanted - has[:, best]
+        has[:, best] = 0
+    return chosen
 
 
 class ToxicityModel:
@@ -48,7 +92,7 @@ class ToxicityModel:
 
     def __init__(self, texts: list[str], labels: np.ndarray, share: float):
         self.toxic = self.ordinary = _FRAME
-        self.signs, self.weights = np.zeros(_LENGTHS**2), np.zeros(4)
+        self.signs, self.weights = np.zeros(_KINDS), np.zeros(3 + 2 * len(STRONG))
         if len(set(labels)) < 2:
             self.weights[-1] = 4.0 if share > 0.5 else -4.0
             return
@@ -58,51 +102,71 @@ class ToxicityModel:
         labels = labels[chance >= 0.6]
         if len(set(labels)) < 2:
             return
-        codes, starts, words = bare_words(rest)
-        pairs = self._lengths(words)[codes]
-        toxic = np.repeat(labels, np.diff(starts)) == 1
-        seen = [np.bincount(pairs[kind], minlength=_LENGTHS**2) for kind in (toxic, ~toxic)]
+        windows, owner = text_windows(rest)
+        differences, toxic = self._differences(windows), labels[owner] == 1
+        seen = [np.bincount(differences[kind], minlength=_KINDS) for kind in (toxic, ~toxic)]
         rates = [(n + 0.5) / (n.sum() + 100) for n in seen]
         self.signs = np.log(rates[0] / rates[1]) * (seen[0] + seen[1] > 3)
         self.weights = fit_logistic(self._features(rest), labels, share)
 
     def _make_dictionaries(self, texts: list[str], labels: np.ndarray) -> None:
-        counts, totals = [Counter(), Counter()], [max(1, int((labels == k).sum())) for k in (0, 1)]
-        for text, label in zip(texts, labels, strict=True):
-            counts[int(label)].update(set(bare_words(pa.array([text]))[2].to_pylist()))
-        ordinary, toxic = counts
-
-        def recurring(words: Counter, kind: int) -> list[str]:
-            return [w for w, n in words.most_common() if len(w) > 3 and n > 2 + RECURS * totals[kind]]
-
-        def ratio(word: str) -> float:
-            return toxic[word] / totals[1] / ((ordinary[word] + 0.5) / totals[0])
-
-        self.toxic = _dictionary([w for w in recurring(toxic, 1) if ratio(w) > 8])
-        self.ordinary = _dictionary([w for w in recurring(ordinary, 0) if ratio(w) < 2])
-
-    def _lengths(self, words: pa.Array) -> np.ndarray:
-        """For each window the pair of its compressed lengths, as one number."""
-        windows = [_FRAME + b" " + w.encode() + b" " + _FRAME for w in ["", *words.to_pylist()]]
-        sizes = np.array([len(w) for w in windows], np.uint64)
+        """Both hold what recurs in ordinary texts; the toxic one also what recurs in toxic texts above all."""
+        totals = [max(1, int((labels == k).sum())) for k in (0, 1)]
+        split = []
+        for text in texts:
+            codes, _, words = bare_words(pa.array([text]))
+            split.append((codes, words.to_pylist()))
+
+        def recurring(passages: list[set[str]]) -> tuple[list[str], list[str]]:
+            """What recurs in ordinary texts and is not typical of toxic ones, and what is."""
+            ordinary, toxic = counts = Counter(), Counter()
+            for found, label in zip(passages, labels, strict=True):
+                counts[int(label)].update(found)
+
+            def ratio(passage: str) -> float:
+                return toxic[passage] / totals[1] / ((ordinary[passage] + CHANCE) / totals[0])
+
+            often = [[p for p, n in counts[k].most_common() if len(p) > 3 and n > 2 + RECURS * totals[k]] for k in (0, 1)]
+            typical = [p for p in often[1] if ratio(p) > 8]
+            return [p for p in often[0] if ratio(p) < 2], _cover(
+                typical, [found for found, label in zip(passages, labels, strict=True) if label])
+
+        parts = [{*words, *(w[:n] for w in words for n in BEGINNINGS if len(w) > n)} for _, words in split]
+        known = {p for found in recurring(parts) for p in found}
+        for found, (codes, words) in zip(parts, split, strict=True):
+            often = np.array([w in known for w in words], bool)[codes]
+            found |= {f"{words[a]} {words[b]}" for a, b in
+                      set(zip(codes[:-1][often[:-1] & often[1:]].tolist(), codes[1:][often[:-1] & often[1:]].tolist(), strict=True))}
+        passages = recurring(parts)
+        # Blanks in place of the toxic part keep all distances, and so the cost of ordinary words, equal.
+        shared, telling = (_dictionary(p, DICTIONARY_BYTES // 2) for p in passages)
+        self.ordinary, self.toxic = b"\x03" * len(telling) + shared + _FRAME, telling + shared + _FRAME
+
+    def _differences(self, windows: pa.Array) -> np.ndarray:
+        """By how much the toxic dictionary makes each window shorter than the ordinary one does, as a number from 0."""
+        coded = windows.dictionary_encode()
+        framed = pc.binary_join_element_wise(
+            pa.scalar(_FRAME), coded.dictionary.cast(pa.binary()), pa.scalar(_FRAME), pa.scalar(b" "))
+        sizes = pc.binary_length(framed).to_numpy().astype(np.uint64)
         spans = np.column_stack([np.cumsum(sizes) - sizes, sizes]).astype(np.uint64)
-        data, pair = zstandard.BufferWithSegments(b"".join(windows), spans.tobytes()), 0
+        if not len(sizes):
+            return np.empty(0, np.int64)
+        data, lengths = zstandard.BufferWithSegments(b"".join(framed.to_pylist()), spans.tobytes()), []
         for content in (self.ordinary, self.toxic):
             known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False,
-                                                  write_checksum=False, write_dict_id=False)
-            lengths = np.fromiter(map(len, compressor.multi_compress_to_buffer(data)), np.int64, len(windows))
-            pair = pair * _LENGTHS + np.clip(lengths[1:] - lengths[0], 0, _LENGTHS - 1)
-        return pair
+            parameters = zstandard.ZstdCompressionParameters.from_level(
+                LEVEL, dict_size=len(content), min_match=SHORTEST_MATCH, write_content_size=False, write_dict_id=False)
+            compressor = zstandard.ZstdCompressor(dict_data=known, compression_params=parameters)
+            lengths.append(np.fromiter(map(len, compressor.multi_compress_to_buffer(data)), np.int64, len(sizes)))
+        return np.clip(lengths[0] - lengths[1] - _LEAST, 0, _KINDS - 1)[coded.indices.to_numpy()]
 
     def _features(self, texts: pa.Array) -> np.ndarray:
-        codes, starts, words = bare_words(texts)
-        signs = np.append(np.where(pc.binary_length(words).to_numpy() > 3,
-                                   self.signs[self._lengths(words)], 0)[codes] if len(codes) else [], 0.0)
-        size, strong = np.diff(starts), np.where(signs > 1.5, signs, 0)
-        most = np.where(size > 0, np.maximum.reduceat(signs, starts[:-1]), 0) if len(size) else np.empty(0)
-        total = np.diff(np.concatenate([[0], np.cumsum(strong)])[starts])
-        return np.column_stack([most, total / np.sqrt(size + 5), np.log1p(total)])
+        windows, owner = text_windows(texts)
+        signs, count = self.signs[self._differences(windows)], len(texts)
+        most, size = np.zeros(count), np.bincount(owner, minlength=count)
+        np.maximum.at(most, owner, signs)
+        strong = [np.bincount(owner, signs > least, count) for least in STRONG]
+        return np.column_stack([most, np.log1p(size), *[np.log1p(n) for n in strong], *[n / np.sqrt(size + 3) for n in strong]])
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self._features(texts) @ self.weights[:-1] + self.weights[-1])

@@ -46,3 +46,14 @@ def test_filters_hand_on_whole_rows(spark, odd_documents):
         kept = keep(odd_documents, fit(odd_documents, labels))
         assert kept.columns == odd_documents.columns and kept.exceptAll(odd_documents).count() == 0
         assert keep(odd_documents.limit(0), fit(odd_documents.limit(0), labels.limit(0))).count() == 0
+
+
+def test_the_order_of_words_counts():
+    """Two made-up phrases of the same harmless words: only one order is toxic."""
+    phrase = "grumble pocket lantern"
+    texts, labels = examples(lambda text, i: f"{text} {phrase} {text}")
+    turned = " ".join(reversed(phrase.split()))
+    texts = [t if label else f"{t} {turned} {t}" for t, label in zip(texts, labels)]
+    model = ToxicityModel(texts, labels, 0.5)
+    said, mixed = model(pa.array([f"{prose(9001, 30)} {p} {prose(9002, 30)}" for p in (phrase, turned)]))
+    assert said > 0.5 > mixed
