@@ -319,8 +319,9 @@ def near_copy_classes(documents: DataFrame, width: int = WIDTH, percent: int = P
                      .select("vertex", "class", "group", F.coalesce("component", "vertex").alias("known")))
     index = stored(sets.select("vertex", F.explode("prefix").alias("shingle"))
                    .join(own.select("vertex", "group", "known"), "vertex").distinct())
-    union = index.select("shingle", F.col("group").alias("other"), F.col("known").alias("there")).distinct()
-    elsewhere = (F.col("other") < F.col("group")) & (_bin("other", bins) != _bin("group", bins)) & (F.col("there") != F.col("known"))
+    union = index.groupBy("shingle", F.col("group").alias("other")).agg(F.min("known").alias("least"), F.max("known").alias("most"))
+    elsewhere = ((F.col("other") < F.col("group")) & (_bin("other", bins) != _bin("group", bins))
+                 & ((F.col("least") != F.col("known")) | (F.col("most") != F.col("known"))))
     asked = stored(index.alias("i").join(union.alias("u"), (F.col("i.shingle") == F.col("u.shingle")) & elsewhere)
                    .select("vertex", "other").distinct())
 
