@@ -26,12 +26,13 @@ FOLDS, HELD_OUT = 7, 2
 CLASSES = 32
 MEMBERS = 32
 FREQUENT = 1 << 16
-HIDDEN = 24
+HIDDEN = 16
 WINDOW = 16
-STREAMS = 256
-BATCH = 16_384
-ROUNDS = 4
-PART_TOKENS = 250_000
+STREAMS = 512
+LEAST_STEPS = 48  # a short stream is read in fewer parts, for as many steps
+BATCH = 4096
+ROUNDS = 3
+PART_TOKENS = 500_000
 _SUMS = 32
 _SLICE = 16 << 20
 _END = np.uint64(0)
@@ -71,9 +72,18 @@ class Network:
 
     def step(self, state: np.ndarray, classes: np.ndarray) -> tuple:
         n, into, back = self.hidden, self.enter[classes], state @ self.again
-        gates = 0.5 * (1 + np.tanh(0.5 * (into[:, :2 * n] + back[:, :2 * n])))
-        fresh = np.tanh(into[:, 2 * n:] + gates[:, n:] * back[:, 2 * n:])
-        return fresh + gates[:, :n] * (state - fresh), gates, fresh, back
+        gates = into[:, :2 * n] + back[:, :2 * n]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1
+        gates *= 0.5
+        fresh = gates[:, n:] * back[:, 2 * n:]
+        fresh += into[:, 2 * n:]
+        np.tanh(fresh, out=fresh)
+        after = state - fresh
+        after *= gates[:, :n]
+        after += fresh
+        return after, gates, fresh, back
 
     def _inner_scores(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]], np.ndarray, np.ndarray]:
         """States in the order of their word's class, the rows of each class, the order, and the scores of all its members."""
@@ -104,14 +114,14 @@ class Network:
     def weights(self) -> list[np.ndarray]:
         return [self.enter, self.again, self.leave, self.bias, self.inner, self.inner_bias]
 
-    def fit(self, stream: np.ndarray, done: float = 0, share: float = 1, rate: float = 0.03) -> None:
+    def fit(self, stream: np.ndarray, done: float = 0, share: float = 1, rate: float = 0.05) -> None:
         """Truncated backpropagation through time, once over parallel parts of one stream of words.
 
         The state goes on from window to window and starts anew after an end mark (word 0).
         ``done`` is the share of the whole training that went before, ``share`` that of this pass;
         the steps get smaller towards the end of the training.
         """
-        streams = max(1, min(STREAMS, len(stream) // (2 * WINDOW)))
+        streams = max(1, min(STREAMS, len(stream) // (LEAST_STEPS * WINDOW)))
         length = -(-(len(stream) - 1) // streams)
         stream = np.append(stream, stream[1:1 + streams * length + 1 - len(stream)])
         inputs, targets = (stream[i:i + streams * length].reshape(streams, length).T for i in (0, 1))
