@@ -67,8 +67,8 @@ def recipient_base_aid(cube: DataFrame, code_lists: DataFrame, years: tuple[int,
 
 def pooled_fund_allocations(pooled: DataFrame, deflators: DataFrame, years: tuple[int, ...],
                             renames: dict[str, str]) -> DataFrame:
-    """Allocations by recipient and year in constant USD millions (the aggregate deflator)."""
-    dac = fixed_broadcast(deflators.filter(F.col("iso") == "DAC")
+    """Allocations by recipient and year in constant USD millions; years without the aggregate's deflator are left out."""
+    dac = fixed_broadcast(deflators.filter((F.col("iso") == "DAC") & F.col("gdp_defl").isNotNull())
                           .select(F.col("year").alias("_dy"), F.col("gdp_defl").alias("_defl")))
     rows = pooled.filter((F.col("kind") == "allocation") & F.col("year").isin(list(years)))
     return (rows.join(dac, F.col("year") == F.col("_dy"), "inner")

@@ -13,5 +13,5 @@ SELECT CASE p.name
        p.year,
        CASE WHEN d.gdp_defl = 0 THEN NULL ELSE p.amount_usd / 1000000.0 / d.gdp_defl END AS cerf_value
 FROM pooled_fund p
-JOIN (SELECT year, gdp_defl FROM panel WHERE iso = 'DAC') d ON d.year = p.year
+JOIN (SELECT year, gdp_defl FROM panel WHERE iso = 'DAC' AND gdp_defl IS NOT NULL) d ON d.year = p.year
 WHERE p.kind = 'allocation' AND p.year BETWEEN 2010 AND 2017
