@@ -243,8 +243,8 @@ def _repeats(slices: DataFrame, shared: DataFrame, buckets: int, passage: int, a
                     strings = [text[a:a + n] if f else None for a, n, f in
                                zip(starts[at].tolist(), (counts[at] + passage - 1).tolist(), new[at], strict=True)]
                     rows.append((number.as_py(), b, _packed(pa.table({
-                        "anchor": anchors[at], "print": prints[at], "doc": ids[owner[at]], "start": starts[at],
-                        "count": counts[at], "string": pa.array(strings, pa.binary())}))))
+                        "anchor": anchors[at], "print": prints[at], "doc": ids[owner[at]], "start": starts[at].astype(np.uint32),
+                        "count": counts[at].astype(np.uint32), "string": pa.array(strings, pa.binary())}))))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                                      names=["slice", "bucket", "runs"])
@@ -257,7 +257,7 @@ def _repeats(slices: DataFrame, shared: DataFrame, buckets: int, passage: int, a
         anchors, prints, docs, starts, counts = (runs[n].to_numpy() for n in ("anchor", "print", "doc", "start", "count"))
         order = np.lexsort((~held, prints, anchors))
         anchors, prints, docs, starts, counts, source = (
-            x[order] for x in (anchors, prints, docs, starts, counts, source))
+            x[order] for x in (anchors, prints, docs, starts.astype(np.int64), counts.astype(np.int64), source))
         new = np.append(True, anchors[1:] != anchors[:-1])
         fresh = new | np.append(True, prints[1:] != prints[:-1])
         heads, string = np.flatnonzero(fresh), np.cumsum(fresh) - 1
@@ -314,8 +314,9 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, anchor: int = A
                     .mapInArrow(pack, "slice long, size long, rows binary"))
     buckets = 16 + (slices.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
     slices = slices.select("slice", "rows")
-    shared = _shared_anchors(slices, buckets, passage, anchor, crowd)
-    repeats = (_repeats(slices, shared, buckets, passage, anchor).groupBy("slice")
+    # Each step is written, so that what it shuffled can be deleted before the next one.
+    shared = stored(_shared_anchors(slices, buckets, passage, anchor, crowd))
+    repeats = (stored(_repeats(slices, shared, buckets, passage, anchor)).groupBy("slice")
                .agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
