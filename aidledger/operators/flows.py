@@ -54,6 +54,24 @@ LEDGER_COLUMNS = (
 # De-duplication and splitting
 # ---------------------------------------------------------------------------
 
+def unshared_flows(flows: DataFrame) -> DataFrame:
+    """Rows that stay whatever else is listed: neither outgoing nor on a shared boundary."""
+    # Written as plain comparisons and null tests so that Parquet can skip row groups.
+    kept = flows.filter(F.col("boundary").isNull() | (F.col("boundary") != "outgoing"))
+    return kept.filter(F.col("on_boundary").isNull() | (F.col("on_boundary") != "shared"))
+
+
+def shared_flows(flows: DataFrame) -> DataFrame:
+    """Incoming and internal rows on a shared boundary, of which each id keeps one."""
+    return flows.filter((F.col("on_boundary") == "shared") & F.col("boundary").isin("incoming", "internal"))
+
+
+def shared_order() -> list[Column]:
+    """What decides which shared row an id keeps: incoming before internal, then the first listed."""
+    rank = F.when(F.col("boundary") == "incoming", F.lit(0)).otherwise(F.lit(1))
+    return [rank, F.col("query_year"), F.col("row_ordinal")]
+
+
 def dedupe_boundary_flows(flows: DataFrame) -> DataFrame:
     """Drop outgoing rows and keep one row per id among shared-boundary rows.
 
@@ -64,13 +82,7 @@ def dedupe_boundary_flows(flows: DataFrame) -> DataFrame:
     so an id listed many times never reaches one task whole; columns the
     caller does not use are pruned from the scan.
     """
-    # Written as plain comparisons and null tests so that Parquet can skip row groups.
-    kept = flows.filter(F.col("boundary").isNull() | (F.col("boundary") != "outgoing"))
-    others = kept.filter(F.col("on_boundary").isNull() | (F.col("on_boundary") != "shared"))
-    candidates = kept.filter((F.col("on_boundary") == "shared") & F.col("boundary").isin("incoming", "internal"))
-    rank = F.when(F.col("boundary") == "incoming", F.lit(0)).otherwise(F.lit(1))
-    chosen = first_per_key(candidates, ["id"], [rank, F.col("query_year"), F.col("row_ordinal")])
-    return others.unionByName(chosen)
+    return unshared_flows(flows).unionByName(first_per_key(shared_flows(flows), ["id"], shared_order()))
 
 
 def split_multi_year(flows: DataFrame, split_col: str = "dest_usage_year",

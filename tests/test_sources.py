@@ -14,7 +14,7 @@ from aidledger.operators import flows as fl
 from aidledger.sources import documents as docs
 from aidledger.sources.sinks import read_year_partitions, refresh_partitions, write_year_partitions
 from aidledger.sources.tables import read_landed_csv
-from aidledger.streaming.ledger import start_ledger_stream
+from aidledger.streaming.ledger import start_ledger_stream, upsert_batch
 from tests.test_flows import RAW, raw_rows
 
 ORG = "org_id bigint, org_name string, categories array<struct<name:string>>, " \
@@ -184,7 +184,7 @@ def test_stream_equals_batch_after_late_rows(spark, scratch):
     def curate(raw):
         return fl.split_multi_year(fl.dedupe_boundary_flows(raw)).select("id", "row_ordinal", "year", "amount_usd")
 
-    query = start_ledger_stream(spark, source, RAW, f"{scratch}/raw", f"{scratch}/ledger", f"{scratch}/ckpt",
+    query = start_ledger_stream(spark, source, RAW, f"{scratch}/choices", f"{scratch}/ledger", f"{scratch}/ckpt",
                                 curate)
     for i, part in enumerate([[0, 1], [3], [2]]):
         df.filter(F.col("row_ordinal").isin([rows[j]["row_ordinal"] for j in part])).coalesce(1) \
@@ -193,7 +193,7 @@ def test_stream_equals_batch_after_late_rows(spark, scratch):
             if f.endswith(".parquet"):
                 os.rename(f"{scratch}/stage{i}/{f}", f"{source}/batch{i}.parquet")
         query.awaitTermination()
-        query = start_ledger_stream(spark, source, RAW, f"{scratch}/raw", f"{scratch}/ledger",
+        query = start_ledger_stream(spark, source, RAW, f"{scratch}/choices", f"{scratch}/ledger",
                                     f"{scratch}/ckpt", curate)
     query.awaitTermination()
     stream_rows = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/ledger")
@@ -203,6 +203,37 @@ def test_stream_equals_batch_after_late_rows(spark, scratch):
     assert (1, 1, 2020, 10.0) not in stream_rows
 
 
+def test_a_later_batch_rewrites_only_what_it_replaces(spark, scratch):
+    """Partitions without replaced rows keep their files, and a batch that runs twice changes nothing."""
+    def row(flow, ordinal, boundary, on_boundary, usage):
+        return dict(id=flow, query_year=2020, row_ordinal=ordinal, boundary=boundary, on_boundary=on_boundary,
+                    dest_usage_year=usage, amount_usd=1.0, status="paid")
+
+    def curate(raw):
+        return fl.split_multi_year(fl.dedupe_boundary_flows(raw)).select("id", "row_ordinal", "year", "amount_usd")
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(f"{scratch}/ledger") for f in fs if f.endswith(".parquet")}
+
+    def add(number, rows):
+        upsert_batch(spark, raw_rows(spark, rows), number, f"{scratch}/choices", f"{scratch}/ledger", curate)
+        return sorted((r.id, r.row_ordinal, r.year) for r in spark.read.parquet(f"{scratch}/ledger").collect())
+
+    first = [row(1, 5, "internal", "shared", "2020"), row(2, 6, "incoming", "shared", "2021"),
+             row(1, 7, "incoming", "single", "2020"), row(3, 8, "internal", "shared", "")]
+    assert add(0, first) == [(1, 5, 2020), (1, 7, 2020), (2, 6, 2021), (3, 8, None)]
+    before = files()
+    # Flow 1 gets a better row, flow 2 a worse one, flow 3 one with a year.
+    second = [row(1, 9, "incoming", "shared", "2022; 2023"), row(2, 10, "internal", "shared", "2021"),
+              row(3, 2, "internal", "shared", "2022")]
+    wanted = [(1, 7, 2020), (1, 9, 2022), (1, 9, 2023), (2, 6, 2021), (3, 2, 2022)]
+    assert add(1, second) == wanted
+    untouched = {f for f in before if "boundary_kind=single" in f or "year=2021" in f}
+    assert len(untouched) == 2 and untouched <= files()
+    assert add(1, second) == wanted
+    assert add(2, [row(1, 1, "incoming", "shared", "2020")]) == [(1, 1, 2020), (1, 7, 2020), (2, 6, 2021), (3, 2, 2022)]
+
+
 def test_flatten_details_and_tokens(spark):
     from aidledger.functions.columns import flatten_details, nullify_tokens
     df = spark.createDataFrame(
