@@ -109,6 +109,7 @@ extract_page_links = _job(stores.extract_page_links)
 exchange_rate_gaps = _job(comparisons.exchange_rate_gaps)
 ledger_by_donor_year = _job(comparisons.ledger_by_donor_year)
 match_donor_names = _job(comparisons.match_donor_names)
+compare_donor_sources = _job(comparisons.compare_donor_sources)
 plan_funding_per_person = _job(comparisons.plan_funding_per_person)
 recipient_profile = _job(comparisons.recipient_profile)
 funding_revisions = _job(comparisons.funding_revisions)
