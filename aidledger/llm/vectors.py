@@ -18,6 +18,8 @@ COSINE = 0.9
 BLOCKS = 3
 DIRECTIONS = 64
 CAP = 0.87
+CODE_MEMBERS = 1 << 17
+CAP_GROWTH = 0.01
 CELL_MEMBERS = 2048
 GROUP_ROWS = 65_536
 SEED = 11
@@ -47,6 +49,17 @@ def _codes(width: int, blocks: int, directions: int, seed: int) -> list[np.ndarr
     return [c / np.linalg.norm(c, axis=1, keepdims=True) / np.sqrt(blocks) if c.shape[1] else c for c in codes]
 
 
+def filter_code(members: int) -> tuple[int, float]:
+    """Directions of each block, and the cap, for a table of ``members`` different vectors.
+
+    The chance that two unlike vectors share a filter falls with the square of the directions. These grow
+    with the root of the table, so that a vector meets about as many others in a large table as in a small one.
+    A higher cap then keeps the filters of a vector few, and like vectors still share one.
+    """
+    growth = max(1.0, np.sqrt(members / CODE_MEMBERS))
+    return round(DIRECTIONS * growth), CAP + CAP_GROWTH * float(np.log2(growth))
+
+
 def decode_filters(unit: np.ndarray, cap: float = CAP, blocks: int = BLOCKS, directions: int = DIRECTIONS,
                    seed: int = SEED) -> list[np.ndarray]:
     """All filters in whose cap each unit vector lies, in ascending order.
@@ -56,17 +69,20 @@ def decode_filters(unit: np.ndarray, cap: float = CAP, blocks: int = BLOCKS, dir
     product code is never listed in full. The cap begins at ``cap`` times the vector's own
     best inner product, which gives vectors in any direction enough filters to meet in.
     """
-    codes = _codes(unit.shape[1], blocks, directions, seed)
-    parts = np.array_split(unit, blocks, axis=1)
-    terms = [p @ c.T for p, c in zip(parts, codes, strict=True)]
-    best = [t.max(axis=1) for t in terms]
-    least = cap * sum(best) - 1e-12
-    rows, filters, sums = np.arange(len(unit)), np.zeros(len(unit), np.int64), np.zeros(len(unit))
-    for i, term in enumerate(terms):
-        reach = sums[:, None] + term[rows] + sum(best[i + 1:], np.zeros(len(unit)))[rows, None]
-        kept, choice = np.nonzero(reach >= least[rows, None])
-        rows, filters, sums = rows[kept], filters[kept] * directions + choice, sums[kept] + term[rows[kept], choice]
-    return np.split(filters, np.searchsorted(rows, np.arange(1, len(unit))))
+    codes, found = _codes(unit.shape[1], blocks, directions, seed), []
+    size = max(1, (1 << 21) // directions**2)  # prefixes grow with the directions: fewer vectors at a time
+    for start in range(0, len(unit), size):
+        parts = np.array_split(unit[start:start + size], blocks, axis=1)
+        terms = [p @ c.T for p, c in zip(parts, codes, strict=True)]
+        best = [t.max(axis=1) for t in terms]
+        least, count = cap * sum(best) - 1e-12, len(terms[0])
+        rows, filters, sums = np.arange(count), np.zeros(count, np.int64), np.zeros(count)
+        for i, term in enumerate(terms):
+            reach = sums[:, None] + term[rows] + sum(best[i + 1:], np.zeros(count))[rows, None]
+            kept, choice = np.nonzero(reach >= least[rows, None])
+            rows, filters, sums = rows[kept], filters[kept] * directions + choice, sums[kept] + term[rows[kept], choice]
+        found += np.split(filters, np.searchsorted(rows, np.arange(1, count)))
+    return found
 
 
 def _labels(linked: np.ndarray) -> np.ndarray:
@@ -89,7 +105,7 @@ def cell_groups(sizes: DataFrame, least: int) -> int:
     return max(least, 1 + (sizes.agg(F.sum(F.col("count") * F.col("parts"))).first()[0] or 0) // GROUP_ROWS)
 
 
-def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float = CAP) -> DataFrame:
+def near_vector_classes(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Links between vectors with cosine similarity ``cosine`` or more, and the classes they form.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (smallest
@@ -97,12 +113,14 @@ def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float =
     non-finite components link with nothing; shorter vectors count as filled up with zeros.
 
     Equal vectors are one member with a weight. Members meet in the filters whose cap both lie
-    in (see ``decode_filters``). Only pairs that meet are verified, in double precision, and a pair is
+    in (see ``decode_filters``), whose number grows with the table (see ``filter_code``). Only pairs that meet are verified, in double precision, and a pair is
     counted in the first filter that both share. Large filters are split into cells of pairs.
     """
     spark = vectors.sparkSession
     good = usable(vectors).filter(F.exists("embedding", lambda x: x != 0))
-    width = good.agg(F.max(F.size("embedding"))).first()[0] or 1
+    widest, different = good.agg(F.max(F.size("embedding")), F.approx_count_distinct(F.xxhash64("embedding"))).first()
+    width, (directions, cap) = widest or 1, filter_code(different)
+    filters_of = functools.partial(decode_filters, cap=cap, directions=directions)
     kind = "<f4" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "<f8"
     key = F.transform("embedding", lambda x: x + F.lit(0.0))
     same = stored(good.withColumn("embedding", key).withColumn("hash", F.xxhash64("embedding")))
@@ -116,7 +134,7 @@ def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float =
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("member"), batch.column("weight"),
                      pa.array([v.tobytes() for v in raw.astype(kind)], pa.binary()),
-                     pa.array(decode_filters(_units(raw), cap), pa.list_(pa.int64()))],
+                     pa.array(filters_of(_units(raw)), pa.list_(pa.int64()))],
                     names=["member", "weight", "vector", "filters"])
 
     found = stored(members.select("member", "weight", "embedding")
@@ -147,7 +165,7 @@ def near_vector_classes(vectors: DataFrame, cosine: float = COSINE, cap: float =
                 continue
             linked, fresh = linked[np.ix_(some, some)], [i for i in a + some if ids[i] not in own]
             if fresh:
-                own |= zip(ids[fresh], decode_filters(units[fresh], cap), strict=True)
+                own |= zip(ids[fresh], filters_of(units[fresh]), strict=True)
             before = [own[i][:np.searchsorted(own[i], cells[0, a])] for i in ids[a + some]]
             names, place = np.unique(np.concatenate(before), return_inverse=True)
             holds = np.zeros((len(some), len(names)), np.float32)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aidledger.llm.vectors import GROUP_ROWS, cell_groups, near_vector_classes, top_scores, usable
+from aidledger.llm.vectors import GROUP_ROWS, cell_groups, decode_filters, filter_code, near_vector_classes, top_scores, usable
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,21 @@ def test_groups_grow_with_the_rows_of_large_filters(spark):
     sizes = spark.createDataFrame([(1, 1_000_000, 489), (2, 5, 1)], "filter long, count long, parts long")
     assert cell_groups(sizes, 32) * GROUP_ROWS >= 489_000_005
     assert cell_groups(sizes.filter("filter = 2"), 32) == cell_groups(sizes.limit(0), 32) == 32
+
+
+def test_larger_tables_get_more_filters_and_the_same_recall():
+    """Vectors at the threshold share a filter at every size, and unlike ones meet less often in larger tables."""
+    chance = np.random.default_rng(3)
+    one, other = chance.standard_normal((2, 400, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    near = 0.9 * one + np.sqrt(1 - 0.81) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    met = {}
+    for members in (1000, 1 << 21, 1 << 24):
+        directions, cap = filter_code(members)
+        a, b = (decode_filters(v, cap, directions=directions) for v in (one, near))
+        assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(a, b, strict=True)]) >= 0.98
+        counts = np.unique(np.concatenate(a), return_counts=True)[1]
+        met[members] = (counts * (counts - 1)).sum() / (400 * 399)
+        assert np.mean([len(x) for x in a]) < 400
+    assert met[1 << 21] * 8 < met[1000] and met[1 << 24] * 3 < met[1 << 21]
