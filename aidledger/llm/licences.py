@@ -49,7 +49,18 @@ TEMPLATES = {
     "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
     "EPL-1.0": "made available under the terms of the Eclipse Public License v1.0",
     "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    "Apache-2.0 title": "Apache License Version 2.0, January 2004",
+    "MPL-2.0 title": "Mozilla Public License Version 2.0 1. Definitions",
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to",  # names of author and work stand around it
+    "CC0-1.0 title": "CC0 1.0 Universal Statement of Purpose",
 }
+# The version lines under the titles of the GNU licences' own texts.
+_GNU_DATES = {"GPL-1.0": "Version 1, February 1989", "GPL-2.0": "Version 2, June 1991", "GPL-3.0": "Version 3, 29 June 2007",
+              "LGPL-2.1": "Version 2.1, February 1999", "LGPL-3.0": "Version 3, 29 June 2007",
+              "AGPL-3.0": "Version 3, 19 November 2007"}
+# Names that source files give after "SPDX-License-Identifier:", besides those of versions and variants below.
+_IDENTIFIERS = ["Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "BSL-1.0", "MPL-1.1", "MPL-2.0",
+                "EPL-1.0", "EPL-2.0", "CC0-1.0"]
 _GNU = {"GPL": ("General", ("1", "2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
 _COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
             "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
@@ -71,11 +82,18 @@ def _add_versions() -> None:
             add(name, "notice", f"This work is licensed under the GNU {title} Public License, version {version}")
             header = TEMPLATES["GPL header"].replace("GNU General", f"GNU {title}").replace("version 3", f"version {version}")
             add(name, "header", header)
+            add(name, "title", f"GNU {title} Public License {_GNU_DATES[name]}")
+            for identifier in (name, f"{name}-only", f"{name}-or-later"):
+                add(identifier, "identifier", f"SPDX-License-Identifier: {identifier}")
     for short, title in _COMMONS.items():
         for version, place in _COMMONS_VERSIONS.items():
             name = f"CC-{short}-{version}"
             add(name, "notice", f"This work is licensed under a Creative Commons {title} {version} {place} License")
             add(name, "short", f"Licensed under CC {short} {version}")
+            add(name, "identifier", f"SPDX-License-Identifier: {name}")
+        add(f"CC-{short}-4.0", "title", f"Creative Commons {title} 4.0 International Public License")
+    for identifier in _IDENTIFIERS:
+        add(identifier, "identifier", f"SPDX-License-Identifier: {identifier}")
 
 
 _add_versions()
@@ -94,6 +112,10 @@ class LicenceScanner:
             codes, _, words = bare_words(pa.array([text]))
             self.templates.append((name, Counter(_bigrams(hash_strings(words)[codes]).tolist())))
         self.telling = {name: self._telling(name, own) for name, own in self.templates}
+        self.holders: dict[int, list[int]] = {}
+        for i, (_, template) in enumerate(self.templates):
+            for bigram in template:
+                self.holders.setdefault(bigram, []).append(i)
         self.known = np.unique(np.concatenate([np.fromiter(t, np.uint64) for _, t in self.templates]))
 
     def _telling(self, name: str, own: Counter) -> set[int]:
@@ -108,11 +130,17 @@ class LicenceScanner:
         Two bigram bags of sizes ``m`` and ``n`` reach at most ``2 * min(m, n) / (m + n)``: that bounds
         the passages worth looking at for a template, and drops templates larger than the text's hits allow.
         """
-        found = []
-        for name, template in self.templates:
+        found, places = [], {}
+        for position, bigram in zip(at.tolist(), bigrams[at].tolist(), strict=True):
+            for i in self.holders[bigram]:
+                places.setdefault(i, []).append(position)
+        for i, positions in places.items():
+            name, template = self.templates[i]
             size = template.total()
             need = self.least * size / (2 - self.least)
-            hits = at[[int(b) in template for b in bigrams[at]]] if len(at) >= need else at[:0]
+            if len(positions) < need:
+                continue
+            hits = np.array(positions)
             longest = int(size * (2 - self.least) / self.least)
             ends = np.searchsorted(hits, hits + longest)
             for i in np.flatnonzero(ends - np.arange(len(hits)) >= need):

@@ -26,3 +26,16 @@ def test_tells_versions_and_variants_apart(spark):
              "": work + "the GNU General Public License, version 9"}
     found = scan_licences(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, name in enumerate(texts) if name]
+
+
+def test_finds_short_forms_and_openings_of_licence_texts(spark):
+    texts = {
+        "MIT identifier": "# SPDX-License-Identifier: MIT\nimport os",
+        "GPL-2.0-or-later": "/* SPDX-License-Identifier: GPL-2.0-or-later */",
+        "GPL-3.0 title": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.",
+        "LGPL-3.0 title": "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007",
+        "Apache-2.0 title": "Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/",
+        "CC0-1.0": "To the extent possible under law, Ann Example has waived all copyright and related or neighboring rights to this work.",
+        "": "SPDX-License-Identifier: see below"}
+    found = scan_licences(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(i, name) for i, name in enumerate(texts) if name]
