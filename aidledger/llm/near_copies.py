@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidledger.llm.components import connected_components
@@ -25,6 +25,7 @@ from aidledger.llm.tables import read_corpus, stored
 from aidledger.llm.words import mix, shingle_sets, text_slices
 
 WIDTH = 5
+LARGEST_CLASSES = 10
 PERCENT = 80
 GROUP_MEMBERS = 4096
 LEADERS = 64
@@ -367,3 +368,39 @@ def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     kept = (rows.join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
             .groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row"))
     return rows.join(kept, "row", "left_semi").select("document.*")
+
+
+def report_near_copies(documents: DataFrame, largest: int = LARGEST_CLASSES, **options) -> DataFrame:
+    """Per source: its ``documents``, how many of them near copies of others have ``removed``, and the ``largest_classes``.
+
+    Words are runs of letters, marks and digits of the lower-cased text, so copies that differ in
+    punctuation meet. A class keeps its smallest ``doc_id``, whatever its source; ``largest_classes`` holds that id and the
+    number removed from this source for the ``largest`` classes, largest first, ties by the smaller id. A null source is
+    one of its own. Null and wordless texts are copies of nothing; rows with a null ``doc_id`` are kept only where no other
+    row is; all rows with the id that stays are kept. An empty table gives no rows.
+    """
+    words = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{Nd}]+", " "))
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", words.alias("text")))
+    classes = near_copy_classes(rows.select(F.col("row").alias("doc_id"), "text"), **options)
+    # Summed by class and source before classes are put together: a class may hold a third of all rows.
+    counts = (rows.select("row", "doc_id", "source").join(classes.select(F.col("doc_id").alias("row"), "component_id"), "row")
+              .groupBy("component_id", "source", "doc_id").agg(F.count("*").alias("n"))
+              .groupBy("component_id", "source")
+              .agg(F.sum("n").alias("n"), F.min("doc_id").alias("first"), F.min_by("n", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("firsts")))
+    kept = counts.withColumn("kept", F.min("first").over(Window.partitionBy("component_id")))
+    removed = kept.withColumn("removed", F.col("n") - F.when(F.col("first").eqNullSafe(F.col("kept")), F.col("firsts")).otherwise(0))
+    order = Window.partitionBy("source").orderBy(F.desc("removed"), "kept")
+    removed = stored(removed.select("source", "kept", "n", "removed"))
+    top = (removed.filter("removed > 0").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= largest)
+           .groupBy(F.col("source").alias("from"))
+           .agg(F.sort_array(F.collect_list(F.struct("place", F.col("kept").alias("kept_doc_id"), "removed"))).alias("top")))
+    totals = removed.groupBy("source").agg(F.sum("n").alias("documents"), F.sum("removed").alias("removed"))
+    listed = F.transform("top", lambda c: F.struct(c.kept_doc_id.alias("kept_doc_id"), c.removed.alias("removed")))
+    none = F.array().cast("array<struct<kept_doc_id:bigint,removed:bigint>>")
+    return (totals.join(top, F.col("source").eqNullSafe(F.col("from")), "left")
+            .select("source", "documents", "removed", F.coalesce(listed, none).alias("largest_classes")))
+
+
+def near_copy_report(spark, root: str) -> DataFrame:
+    """Per source, how many documents the classes of near copies remove, and the largest classes."""
+    return report_near_copies(read_corpus(spark, root, "documents"))

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from aidledger.llm import near_copies
-from aidledger.llm.near_copies import keep_one_of_each, near_copy_classes
+from aidledger.llm.near_copies import keep_one_of_each, near_copy_classes, report_near_copies
 from tests.llm.conftest import prose
 
 
@@ -93,3 +93,15 @@ def test_keeps_different_texts_with_null_or_repeated_ids(spark):
     copies = [(None, prose(5, 40)), (8, prose(4, 40)), (7, prose(4, 40))]
     kept = keep_one_of_each(spark.createDataFrame(texts + copies, "doc_id long, text string")).collect()
     assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, texts))
+
+
+def test_report_counts_removed_documents_by_source(spark):
+    one, two = prose(1, 40), prose(2, 40)
+    rows = [(5, one, "web"), (3, one.upper().replace(" ", ", "), "books"), (9, one + "!", "web"), (7, two, "web"), (8, f"({two})", "web"),
+            (8, f"({two})", "web"), (10, two, None), (11, None, None), (12, "...", "notes"), (13, "...", "notes"), (14, "One, two", "web"),
+            (15, "one two", "notes")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = {r.source: (r.documents, r.removed, [tuple(c) for c in r.largest_classes]) for r in report_near_copies(table).collect()}
+    assert got == {"web": (6, 4, [(3, 2), (7, 2)]), "books": (1, 0, []), None: (2, 1, [(7, 1)]), "notes": (3, 1, [(14, 1)])}
+    assert {r.source: len(r.largest_classes) for r in report_near_copies(table, largest=1).collect()}["web"] == 1
+    assert report_near_copies(table.limit(0)).count() == 0
