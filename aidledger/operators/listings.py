@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidledger.functions.columns import sum_or_zero
-from aidledger.operators.relational import fixed_broadcast, size_checked_broadcast
+from aidledger.operators.relational import fixed_broadcast, size_checked_broadcast, split_by_possible_key
 
 STATUSES = ("paid", "commitment", "pledge")
 
@@ -30,11 +30,14 @@ def failing_listings(flows: DataFrame, organisations: DataFrame, countries: Data
     """Flow records that fail a check, each with its ``findings``.
 
     A record is a repeat if an earlier listing holds the same flow; ids are reduced to their first
-    listing before the join, so a much repeated flow is never gathered in one task.
+    listing before the join, so a much repeated flow is never gathered in one task. Only records whose
+    id may be a repeated one take part in it.
     """
     place = F.struct("query_year", "row_ordinal")
     repeated = (flows.filter("id is not null").groupBy(F.col("id").alias("_id"))
                 .agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n"))
+    maybe, once = split_by_possible_key(flows, "id", repeated.select("_id"))
+    placed = maybe.join(repeated, F.col("id") == F.col("_id"), "left").unionByName(once, allowMissingColumns=True)
     unknown = size_checked_broadcast(_unknown_sources(flows, organisations), broadcast_row_limit)
     named = countries.select(F.col("name_fts").alias("_place")).distinct()
     usable = [str(y) for y in years]
@@ -49,8 +52,7 @@ def failing_listings(flows: DataFrame, organisations: DataFrame, countries: Data
         "flow_repeated": place > F.col("_first"),
     }
     findings = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-    return (flows.join(repeated, F.col("id") == F.col("_id"), "left")
-            .join(unknown, F.col("source_org_id") == F.col("_unknown"), "left")
+    return (placed.join(unknown, F.col("source_org_id") == F.col("_unknown"), "left")
             .join(fixed_broadcast(named), F.col("dest_location_name") == F.col("_place"), "left")
             .withColumn("findings", findings).filter(F.size("findings") > 0)
             .drop("_id", "_first", "_unknown", "_place"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from aidledger.operators import donors as dn
-from aidledger.operators import listings, reports
+from aidledger.operators import listings, relational, reports
 from aidledger.operators import needs as nd
 from aidledger.operators import recipients as rp
 from aidledger.sources.schemas import SCHEMAS
@@ -211,6 +212,15 @@ def test_findings_of_raw_listings(spark):
         ("payment_undated", 1, 0.0), ("source_unknown", 1, 1.0), ("status_unknown", 1, -4.0), ("year_unusable", 1, 1.0)]
 
 
+def test_few_rows_need_a_join_with_many_keys(spark):
+    flows = spark.range(50_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.lit("wide").alias("text"))
+    keys = flows.filter("id % 10 = 3").select(F.col("id").alias("key"))
+    possible, others = relational.split_by_possible_key(flows, "id", keys)
+    assert possible.join(keys, possible.id == keys.key, "left_semi").count() == 5000
+    assert possible.count() < 5100 and others.filter("id is null").count() == 1
+    assert sorted(possible.unionByName(others).collect(), key=str) == sorted(flows.collect(), key=str)
+
+
 def test_reported_and_official_aid_of_renamed_donors_meet(spark):
     reported = spark.createDataFrame(
         [("Slovakia", 2020, 5.0), ("Slovak Republic", 2020, 1.0), ("Total DAC", 2020, 90.0), ("Atlantis", 2021, None),
