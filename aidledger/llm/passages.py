@@ -13,6 +13,7 @@ told apart begin with the same passage.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SHARD_BYTES = 1 << 17
 BUCKET_BYTES = 8 << 20
 CROWD = 2048
 SENT = 2_000_000
+POOL_BYTES = 16 << 20
+POOL_RUNS = 1 << 20
 _LAST = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
@@ -38,27 +41,48 @@ _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 def _packed(table: pa.Table | pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.CompressedOutputStream(sink, "zstd") as out, pa.ipc.new_stream(out, table.schema) as writer:
         writer.write(table)
     return sink.getvalue().to_pybytes()
 
 
 def _unpacked(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all().combine_chunks()
+    return pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(data), "zstd")).read_all().combine_chunks()
+
+
+def _order(values: np.ndarray) -> np.ndarray:
+    """The stable ascending order of whole numbers from 0 on, by 16 bits at a time, which numpy sorts fastest."""
+    order, shift = np.argsort(values.astype(np.uint16), kind="stable"), 16
+    while int(values.max(initial=0)) >> shift:
+        order = order[np.argsort((values >> shift).astype(np.uint16)[order], kind="stable")]
+        shift += 16
+    return order
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hashes' base and of its inverse."""
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 class Hashes:
     """64-bit hashes of any substrings of ``data``."""
 
     def __init__(self, data: np.ndarray):
-        size = len(data) + 1
         with np.errstate(over="ignore"):
-            powers = np.cumprod(np.full(size, _BASE, np.uint64))
-            self.inverse = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
-            self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * powers[:-1])])
+            powers, self.inverse = _powers(1 << len(data).bit_length())
+            self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[data] * powers[:len(data)])])
 
     def __call__(self, starts, ends) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        whole = isinstance(starts, slice)
+        return mix((self.sums[ends] - self.sums[starts]) * (self.inverse[:len(self.sums)] if whole else self.inverse)[starts])
 
 
 def anchored_runs(data: np.ndarray, ends: np.ndarray, hashes: Hashes, passage: int = PASSAGE,
@@ -117,13 +141,13 @@ def merge_transforms(transforms: list[np.ndarray], steps: int) -> np.ndarray:
     """
     symbols = np.concatenate(transforms)
     values, symbols = np.unique(symbols, return_inverse=True)
-    symbols = symbols.astype(np.uint16 if len(values) <= 1 << 16 else np.int64)
+    symbols = symbols.astype(np.uint16 if len(values) <= 1 << 16 else np.int32)
     small = np.uint8 if len(transforms) <= 256 else np.uint16 if len(transforms) <= 1 << 16 else np.int64
     source = np.repeat(np.arange(len(transforms)).astype(small), [len(t) for t in transforms])
     group, merged = np.zeros(len(symbols), np.int64), np.empty_like(symbols)
     for _ in range(steps):
         merged[np.argsort(source, kind="stable")] = symbols
-        order = np.argsort(merged, kind="stable")
+        order = _order(merged)
         source, ordered, before = source[order], merged[order], group[order]
         group = np.cumsum(np.append(False, (ordered[1:] != ordered[:-1]) | (before[1:] != before[:-1])))
     return group[np.argsort(source, kind="stable")]
@@ -158,7 +182,7 @@ def _expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _split(buckets: np.ndarray, number: int) -> Iterator[tuple[int, np.ndarray]]:
     """The rows of each bucket that has any."""
-    order = np.argsort(buckets, kind="stable")
+    order = _order(buckets)
     ends = np.searchsorted(buckets[order], np.arange(number + 1))
     return ((b, order[i:j]) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i)
 
@@ -171,6 +195,15 @@ def _texts(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), pc.fill_null(rows["doc_id"], _LAST).to_numpy()
 
 
+def _pool(rows: pa.ListScalar) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The slices of a pool like ``_texts``, each with the place in the pool where its bytes start."""
+    base = 0
+    for packed in rows.values:
+        data, ends, ids = _texts(packed.as_py())
+        yield base, data, ends, ids
+        base += len(data)
+
+
 def _code(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """An anchor's bucket, and its bucket and 32-bit code there as one number."""
     anchors = mix(anchors * np.uint64(_BASE))
@@ -178,81 +211,97 @@ def _code(anchors: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return bucket, bucket << 32 | (anchors >> np.uint64(32)).astype(np.int64)
 
 
-def _shared_anchors(slices: DataFrame, buckets: int, passage: int, anchor: int, crowd: int) -> DataFrame:
-    """For each slice the codes of anchors found elsewhere too, and of those found in very many slices."""
+def _shared_anchors(pools: DataFrame, buckets: int, passage: int, anchor: int, crowd: int) -> DataFrame:
+    """For each pool the codes of anchors found elsewhere too, and of those found in very many slices."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, packed in zip(batch.column("slice"), batch.column("rows"), strict=True):
-                data, ends, _ = _texts(packed.as_py())
-                _, _, owner, anchors = anchored_runs(data, ends, Hashes(data), passage, anchor)
-                order = np.argsort(anchors, kind="stable")
-                anchors, owner = anchors[order], owner[order]
-                heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)])
-                several = np.flatnonzero(np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads)) if len(heads) else heads
-                # An anchor that several texts of the slice hold is sent twice, however many they are.
-                bucket, codes = _code(anchors[np.concatenate([heads, heads[several]])], buckets)
-                rows = [(number.as_py(), b, codes[at].astype("<u4").tobytes()) for b, at in _split(bucket, buckets)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                                     names=["slice", "bucket", "codes"])
+            for number, rows in zip(batch.column("pool"), batch.column("rows"), strict=True):
+                sent = [np.empty(0, np.uint64)]
+                for _, data, ends, _ in _pool(rows):
+                    _, _, owner, anchors = anchored_runs(data, ends, Hashes(data), passage, anchor)
+                    order = np.argsort(anchors, kind="stable")
+                    anchors, owner = anchors[order], owner[order]
+                    heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)])
+                    several = np.flatnonzero(np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads)) if len(heads) else heads
+                    # An anchor that several texts of the slice hold is sent twice, however many they are.
+                    sent += [anchors[heads], anchors[heads[several]]]
+                bucket, codes = _code(np.concatenate(sent), buckets)
+                out = [(number.as_py(), b, codes[at].astype("<u4").tobytes()) for b, at in _split(bucket, buckets)]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)],
+                                                     names=["pool", "bucket", "codes"])
 
     def count(rows: pa.Table) -> pa.Table:
         codes = [np.frombuffer(c, "<u4") for c in rows.column("codes").to_pylist()]
         _, place, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
         times = np.split(times[place], np.cumsum([len(c) for c in codes])[:-1])
-        return pa.table({"slice": rows.column("slice"), "bucket": rows.column("bucket"),
+        return pa.table({"pool": rows.column("pool"), "bucket": rows.column("bucket"),
                          "shared": [np.unique(c[t > 1]).tobytes() for c, t in zip(codes, times, strict=True)],
                          "crowded": [np.unique(c[t > crowd]).tobytes() for c, t in zip(codes, times, strict=True)]})
 
-    return (slices.mapInArrow(send, "slice long, bucket long, codes binary").groupBy("bucket")
-            .applyInArrow(count, "slice long, bucket long, shared binary, crowded binary")
-            .filter("octet_length(shared) > 0").groupBy("slice").agg(F.collect_list(F.struct("bucket", "shared", "crowded"))
-                                                                     .alias("found")))
+    return (pools.mapInArrow(send, "pool long, bucket long, codes binary").groupBy("bucket")
+            .applyInArrow(count, "pool long, bucket long, shared binary, crowded binary")
+            .filter("octet_length(shared) > 0").groupBy("pool").agg(F.collect_list(F.struct("bucket", "shared", "crowded"))
+                                                                    .alias("found")))
 
 
 def _known(found: list[dict], name: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(f[name], "<u4").astype(np.int64) | f["bucket"] << 32 for f in found])
-
-
-def _repeats(slices: DataFrame, shared: DataFrame, buckets: int, passage: int, anchor: int) -> DataFrame:
-    """Stretches of each slice that documents with smaller ids hold: ``slice``, ``starts`` and ``ends``."""
+    """The codes of all buckets, sorted."""
+    return np.sort(np.concatenate([np.frombuffer(f[name], "<u4").astype(np.int64) | f["bucket"] << 32 for f in found]))
+
+
+def _repeats(pools: DataFrame, shared: DataFrame, buckets: int, passage: int, anchor: int) -> DataFrame:
+    """Stretches of each pool that documents with smaller ids hold: ``pool``, ``starts`` and ``ends``."""
+
+    def runs_of(slices: Iterable[tuple], found: list[dict]) -> Iterator[tuple[int, bytes, list[np.ndarray]]]:
+        """Runs with shared anchors, from as many slices as are sent at once, the bytes they lie in and where those start."""
+        crowd, known = _known(found, "crowded"), _known(found, "shared")
+        first, texts, parts, held = 0, [], [], 0
+        for base, data, ends, ids in slices:
+            hashes = Hashes(data)
+            starts, counts, owner, anchors = anchored_runs(data, ends, hashes, passage, anchor)
+            codes = _code(anchors, buckets)[1]
+            crowded = _among(codes, crowd)
+            wanted = _among(codes, known) & ~crowded
+            # Passages around an anchor that is everywhere meet one by one, each as an anchor of its own.
+            single, run = _expand(starts[crowded], counts[crowded])
+            anchors = np.concatenate([anchors[wanted], hashes(single, single + passage)])
+            starts = np.concatenate([starts[wanted], single])
+            owner = np.concatenate([owner[wanted], owner[crowded][run]])
+            counts = np.concatenate([counts[wanted], np.ones(len(single), np.int64)])
+            parts.append((anchors, hashes(starts, starts + counts + passage - 1), ids[owner], starts + base, counts))
+            texts.append(data)
+            held += len(starts)
+            if held > POOL_RUNS:
+                yield first, b"".join(texts), [np.concatenate(c) for c in zip(*parts, strict=True)]
+                first, texts, parts, held = base + len(data), [], [], 0
+        if held:
+            yield first, b"".join(texts), [np.concatenate(c) for c in zip(*parts, strict=True)]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.empty(0, np.uint64)
         for batch in batches:
-            for number, packed, found in zip(*(batch.column(n) for n in ("slice", "rows", "found")), strict=True):
-                data, ends, ids = _texts(packed.as_py())
-                hashes, found = Hashes(data), found.as_py()
-                starts, counts, owner, anchors = anchored_runs(data, ends, hashes, passage, anchor)
-                codes = _code(anchors, buckets)[1]
-                crowded = np.isin(codes, _known(found, "crowded"))
-                wanted = np.isin(codes, _known(found, "shared")) & ~crowded
-                # Passages around an anchor that is everywhere meet one by one, each as an anchor of its own.
-                single, run = _expand(starts[crowded], counts[crowded])
-                anchors = np.concatenate([anchors[wanted], hashes(single, single + passage)])
-                starts = np.concatenate([starts[wanted], single])
-                owner = np.concatenate([owner[wanted], owner[crowded][run]])
-                counts = np.concatenate([counts[wanted], np.ones(len(single), np.int64)])
-                prints, text = hashes(starts, starts + counts + passage - 1), data.tobytes()
-                # A task sends each string once; the set of those already sent starts anew when it gets large.
-                new, rows, first = np.zeros(len(starts), bool), [], np.unique(prints, return_index=True)
-                new[first[1][~np.isin(first[0], sent)]] = True
-                sent = np.union1d(sent, prints[new]) if len(sent) < SENT else prints[new]
-                for b, at in _split(_code(anchors, buckets)[0], buckets):
-                    strings = [text[a:a + n] if f else None for a, n, f in
-                               zip(starts[at].tolist(), (counts[at] + passage - 1).tolist(), new[at], strict=True)]
-                    rows.append((number.as_py(), b, _packed(pa.table({
-                        "anchor": anchors[at], "print": prints[at], "doc": ids[owner[at]], "start": starts[at].astype(np.uint32),
-                        "count": counts[at].astype(np.uint32), "string": pa.array(strings, pa.binary())}))))
-                if rows:
+            for number, slices, found in zip(*(batch.column(n) for n in ("pool", "rows", "found")), strict=True):
+                for base, text, (anchors, prints, docs, starts, counts) in runs_of(_pool(slices), found.as_py()):
+                    # A task sends each string once; the set of those already sent starts anew when it gets large.
+                    new, rows, first = np.zeros(len(starts), bool), [], np.unique(prints, return_index=True)
+                    new[first[1][~_among(first[0], sent)]] = True
+                    sent = np.sort(np.concatenate([sent, prints[new]]) if len(sent) < SENT else prints[new])
+                    for b, at in _split(_code(anchors, buckets)[0], buckets):
+                        begin = starts[at] - base
+                        strings = [text[a:z] if f else None for a, z, f in
+                                   zip(begin.tolist(), (begin + counts[at] + passage - 1).tolist(), new[at].tolist(), strict=True)]
+                        rows.append((number.as_py(), b, _packed(pa.table({
+                            "anchor": anchors[at], "print": prints[at], "doc": docs[at], "start": starts[at].astype(np.uint32),
+                            "count": counts[at].astype(np.uint32), "string": pa.array(strings, pa.binary())}))))
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
-                                                     names=["slice", "bucket", "runs"])
+                                                     names=["pool", "bucket", "runs"])
 
     def compare(rows: pa.Table) -> pa.Table:
         parts = [_unpacked(r) for r in rows.column("runs").to_pylist()]
         runs = pa.concat_tables(parts).combine_chunks()
-        source = np.repeat(rows.column("slice").to_numpy(), [p.num_rows for p in parts])
+        source = np.repeat(rows.column("pool").to_numpy(), [p.num_rows for p in parts])
         held = pc.is_valid(runs["string"]).to_numpy()
         anchors, prints, docs, starts, counts = (runs[n].to_numpy() for n in ("anchor", "print", "doc", "start", "count"))
         order = np.lexsort((~held, prints, anchors))
@@ -284,11 +333,11 @@ def _repeats(slices: DataFrame, shared: DataFrame, buckets: int, passage: int, a
         names, first = np.unique(of[order], return_index=True)
         begin, end = begin[order], (begin + length + passage - 1)[order]
         cut = list(zip(first, np.append(first[1:], len(of)), strict=True))
-        return pa.table({"slice": names, "starts": pa.array([begin[a:b].tobytes() for a, b in cut], pa.binary()),
+        return pa.table({"pool": names, "starts": pa.array([begin[a:b].tobytes() for a, b in cut], pa.binary()),
                          "ends": pa.array([end[a:b].tobytes() for a, b in cut], pa.binary())})
 
-    return (slices.join(shared, "slice").mapInArrow(send, "slice long, bucket long, runs binary").groupBy("bucket")
-            .applyInArrow(compare, "slice long, starts binary, ends binary"))
+    return (pools.join(shared, "pool").mapInArrow(send, "pool long, bucket long, runs binary").groupBy("bucket")
+            .applyInArrow(compare, "pool long, starts binary, ends binary"))
 
 
 def remove_repeats(documents: DataFrame, passage: int = PASSAGE, anchor: int = ANCHOR, crowd: int = CROWD) -> DataFrame:
@@ -304,44 +353,52 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE, anchor: int = A
     bring runs together; the passages around it then meet by their own hash.
     """
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(text_slices(batches)):
-            size = pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
-            yield pa.RecordBatch.from_arrays([pa.array([first + number]), pa.array([size]), pa.array([_packed(batch)])],
-                                             names=["slice", "size", "rows"])
-
-    slices = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                    .mapInArrow(pack, "slice long, size long, rows binary"))
-    buckets = 16 + (slices.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
-    slices = slices.select("slice", "rows")
+        number, size, rows = TaskContext.get().partitionId() << 32, 0, []
+        for batch in text_slices(batches):
+            more = pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
+            if rows and size + more > POOL_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([size]), pa.array([rows])], names=["pool", "size", "rows"])
+                number, size, rows = number + 1, 0, []
+            size += more
+            rows.append(_packed(batch))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([size]), pa.array([rows])], names=["pool", "size", "rows"])
+
+    # Every pool sends a row to every bucket. Both grow in number with the input, so a pool holds several slices.
+    pools = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                   .mapInArrow(pack, "pool long, size long, rows array<binary>"))
+    buckets = 16 + (pools.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+    pools = pools.select("pool", "rows")
     # Each step is written, so that what it shuffled can be deleted before the next one.
-    shared = stored(_shared_anchors(slices, buckets, passage, anchor, crowd))
-    repeats = (stored(_repeats(slices, shared, buckets, passage, anchor)).groupBy("slice")
+    shared = stored(_shared_anchors(pools, buckets, passage, anchor, crowd))
+    repeats = (stored(_repeats(pools, shared, buckets, passage, anchor)).groupBy("pool")
                .agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, starts, ends in zip(*(batch.column(n) for n in ("rows", "starts", "ends")), strict=True):
-                rows, spans, kept = _unpacked(packed.as_py()), [], []
-                texts = [(t or "").encode() for t in rows["text"].to_pylist()]
-                sizes = np.array([0 if d is None else len(t) for d, t in zip(rows["doc_id"].to_pylist(), texts, strict=True)])
-                depth = np.zeros(sizes.sum() + 1, np.int64)
-                for places, change in ((starts, 1), (ends, -1)):
-                    places = np.frombuffer(b"".join(places.as_py() or []), np.int64)
-                    depth += change * np.bincount(places, minlength=len(depth))
-                gone, at = np.cumsum(depth) > 0, 0
-                for text, size in zip(texts, sizes.tolist(), strict=True):
-                    own = gone[at:at + size]
-                    edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
-                    spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-                    cuts = [0, *edges, len(text)]
-                    kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
-                    at += size
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"].combine_chunks(), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(kept, pa.binary())], names=["doc_id", "spans", "kept"])
-
-    return (slices.join(repeats, "slice", "left")
+            for pool, starts, ends in zip(*(batch.column(n) for n in ("rows", "starts", "ends")), strict=True):
+                starts, ends = (np.frombuffer(b"".join(places.as_py() or []), np.int64) for places in (starts, ends))
+                base = 0
+                for packed in pool.values:
+                    rows, spans, kept = _unpacked(packed.as_py()), [], []
+                    texts = [(t or "").encode() for t in rows["text"].to_pylist()]
+                    sizes = np.array([0 if d is None else len(t) for d, t in zip(rows["doc_id"].to_pylist(), texts, strict=True)])
+                    stop = base + sizes.sum()
+                    depth = np.bincount(starts[(starts >= base) & (starts < stop)] - base, minlength=stop - base + 1)
+                    depth -= np.bincount(ends[(ends > base) & (ends <= stop)] - base, minlength=stop - base + 1)
+                    gone, at, base = np.cumsum(depth) > 0, 0, stop
+                    for text, size in zip(texts, sizes.tolist(), strict=True):
+                        own = gone[at:at + size]
+                        edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
+                        spans.append([{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)])
+                        cuts = [0, *edges, len(text)]
+                        kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True)))
+                        at += size
+                    yield pa.RecordBatch.from_arrays(
+                        [rows["doc_id"].combine_chunks(), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                         pa.array(kept, pa.binary())], names=["doc_id", "spans", "kept"])
+
+    return (pools.join(repeats, "pool", "left")
             .mapInArrow(cut, "doc_id long, spans array<struct<start:long,end:long>>, kept binary"))
 
 

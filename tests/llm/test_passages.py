@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from aidledger.llm import passages
 from aidledger.llm.passages import first_holders, remove_repeats
 from tests.llm.conftest import prose
 
@@ -61,6 +62,19 @@ def test_equals_brute_force(spark, corpus, crowd):
     assert sorted(result(remove_repeats(frame, crowd=crowd)), key=key) == sorted(brute_force(corpus, 50), key=key)
 
 
+def test_slices_are_compared_together(spark, monkeypatch):
+    """Made-up long texts fill several slices; these share one row, so few rows go to each bucket."""
+    tables, stored = [], passages.stored
+    monkeypatch.setattr(passages, "stored", lambda frame: tables.append(stored(frame)) or tables[-1])
+    chance = random.Random(4)
+    a, b = ("".join(chance.choices("abcdefgh ", k=1_200_000)) for _ in range(2))
+    rows = [(1, a), (2, b), (3, a), (4, "." * 20 + b), (5, a[:700_000] + "." * 20 + a[700_000:])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted((d, len(kept)) for d, _, kept in result(remove_repeats(frame))) == [
+        (1, len(a)), (2, len(b)), (3, 0), (4, 20), (5, 20)]
+    assert tables[0].count() == 1
+
+
 def test_shards_are_merged():
     texts = [prose(i % 7, 30 + i)[i % 11:].encode() for i in range(40)]
     texts = list(dict.fromkeys(t for t in texts if len(t) >= 20))
