@@ -141,7 +141,7 @@ def _slots(ids: DataFrame) -> np.ndarray:
     bits = np.zeros((1 << _SLOT_BITS) // 8, np.uint8)
     for row in rows:
         bits[row.part * size // 8:(row.part + 1) * size // 8] = np.frombuffer(row.bits, np.uint8)
-    return np.unpackbits(bits, bitorder="little").view(bool)
+    return bits
 
 
 def _slot():
@@ -156,12 +156,13 @@ def _sets(documents: DataFrame, ids: DataFrame, frequent: DataFrame, width: int,
     frequent ones only decide this order; leaving some out costs time, not links.
     """
     used = _slots(ids)
-    often = frequent.orderBy(F.desc("holders"), "code").limit(MOST_FREQUENT).toPandas().sort_values("code")
-    codes, holders = often.code.to_numpy(np.int64), often.holders.to_numpy(np.int64)
+    often = frequent.orderBy(F.desc("holders"), "code").limit(MOST_FREQUENT).toArrow().sort_by("code")
+    codes, holders = often["code"].to_numpy(), often["holders"].to_numpy()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            batch = batch.filter(pa.array(used[batch.column("slot").to_numpy()]))
+            slot = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array(used[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1))
             sets = [s for s in shingle_sets(batch.column("text"), width) if len(s)]
             if not sets:
                 continue

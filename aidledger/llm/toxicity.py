@@ -10,6 +10,7 @@ dictionaries haven't seen.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,17 @@ def text_windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _dictionary(passages: list[str], size: int) -> bytes:
-    """The first passages that fit, best last, where the compressor reaches them at least cost."""
+    """The first passages that fit, best last, where the compressor reaches them at least cost.
+
+    A mark between them keeps neighbours from making up a phrase that no text has.
+    """
     kept, used = [], 0
     for passage in passages:
-        used += len(passage.encode()) + 1
+        used += len(passage.encode()) + 3
         if used > size:
             break
         kept.append(passage)
-    return " ".join(["", *reversed(kept), ""]).encode()
+    return " \x04 ".join(["", *reversed(kept), ""]).encode()
 
 
 def _cover(passages: list[str], texts: list[set[str]]) -> list[str]:
@@ -112,34 +116,40 @@ class ToxicityModel:
     def _make_dictionaries(self, texts: list[str], labels: np.ndarray) -> None:
         """Both hold what recurs in ordinary texts; the toxic one also what recurs in toxic texts above all."""
         totals = [max(1, int((labels == k).sum())) for k in (0, 1)]
-        split = []
+        split, once = [], {}
         for text in texts:
             codes, _, words = bare_words(pa.array([text]))
-            split.append((codes, words.to_pylist()))
-
-        def recurring(passages: list[set[str]]) -> tuple[list[str], list[str]]:
+            split.append((codes, [once.setdefault(w, w) for w in words.to_pylist()]))
+
+        def passages(known: set[str]) -> Iterator[set[str]]:
+            """Each text's words, their beginnings and pairs of known words. Made anew each time: all at once take far more memory."""
+            for codes, words in split:
+                found = {*words, *(w[:n] for w in words for n in BEGINNINGS if len(w) > n)}
+                if known:
+                    often = np.array([w in known for w in words], bool)[codes]
+                    both = often[:-1] & often[1:]
+                    found |= {f"{words[a]} {words[b]}" for a, b in set(zip(codes[:-1][both].tolist(), codes[1:][both].tolist(), strict=True))}
+                yield found
+
+        def recurring(known: set[str]) -> tuple[list[str], list[str]]:
             """What recurs in ordinary texts and is not typical of toxic ones, and what is."""
             ordinary, toxic = counts = Counter(), Counter()
-            for found, label in zip(passages, labels, strict=True):
+            for found, label in zip(passages(known), labels, strict=True):
                 counts[int(label)].update(found)
 
             def ratio(passage: str) -> float:
                 return toxic[passage] / totals[1] / ((ordinary[passage] + CHANCE) / totals[0])
 
-            often = [[p for p, n in counts[k].most_common() if len(p) > 3 and n > 2 + RECURS * totals[k]] for k in (0, 1)]
+            # Equally frequent ones by themselves, so that every fit gives the same dictionaries.
+            often = [sorted((p for p, n in counts[k].items() if len(p) > 3 and n > 2 + RECURS * totals[k]),
+                            key=lambda p, seen=counts[k]: (-seen[p], p)) for k in (0, 1)]
             typical = [p for p in often[1] if ratio(p) > 8]
-            return [p for p in often[0] if ratio(p) < 2], _cover(
-                typical, [found for found, label in zip(passages, labels, strict=True) if label])
-
-        parts = [{*words, *(w[:n] for w in words for n in BEGINNINGS if len(w) > n)} for _, words in split]
-        known = {p for found in recurring(parts) for p in found}
-        for found, (codes, words) in zip(parts, split, strict=True):
-            often = np.array([w in known for w in words], bool)[codes]
-            found |= {f"{words[a]} {words[b]}" for a, b in
-                      set(zip(codes[:-1][often[:-1] & often[1:]].tolist(), codes[1:][often[:-1] & often[1:]].tolist(), strict=True))}
-        passages = recurring(parts)
+            wanted, common = set(typical), [p for p in often[0] if ratio(p) < 2]
+            return common, _cover(typical, [found & wanted for found, label in zip(passages(known), labels, strict=True) if label])
+
+        known = {p for found in recurring(set()) for p in found}
+        shared, telling = (_dictionary(p, DICTIONARY_BYTES // 2) for p in recurring(known))
         # Blanks in place of the toxic part keep all distances, and so the cost of ordinary words, equal.
-        shared, telling = (_dictionary(p, DICTIONARY_BYTES // 2) for p in passages)
         self.ordinary, self.toxic = b"\x03" * len(telling) + shared + _FRAME, telling + shared + _FRAME
 
     def _differences(self, windows: pa.Array) -> np.ndarray:

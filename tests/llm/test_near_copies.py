@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from aidledger.llm import near_copies
@@ -105,3 +106,8 @@ def test_report_counts_removed_documents_by_source(spark):
     assert got == {"web": (6, 4, [(3, 2), (7, 2)]), "books": (1, 0, []), None: (2, 1, [(7, 1)]), "notes": (3, 1, [(14, 1)])}
     assert {r.source: len(r.largest_classes) for r in report_near_copies(table, largest=1).collect()}["web"] == 1
     assert report_near_copies(table.limit(0)).count() == 0
+
+
+def test_ids_in_use_take_a_bit_each(spark):
+    bits = near_copies._slots(spark.range(1000).withColumnRenamed("id", "doc_id"))
+    assert bits.nbytes == 4 << 20 and 990 <= np.unpackbits(bits).sum() <= 1000
